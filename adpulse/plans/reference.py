@@ -1,0 +1,23 @@
+"""Reference SQL kept beside the report plans.
+
+Each `<report>.sql` file states the report in plain SQL (DuckDB dialect) over
+the log tables registered as views under their own names. The test suite runs
+both and compares the results; the library itself never executes them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_names() -> list[str]:
+    """Names of the reports that have a reference SQL statement."""
+    return sorted(
+        p.name[: -len(".sql")]
+        for p in resources.files(__package__).iterdir()
+        if p.name.endswith(".sql")
+    )
+
+
+def reference_sql(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
