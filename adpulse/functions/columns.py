@@ -115,3 +115,25 @@ def utc_date(ts: str | Column, ts_type: str = "timestamp_ntz") -> Column:
 def utc_date_of(df, ts: str) -> Column:
     """utc_date for a column of df, whichever timestamp flavour it has."""
     return utc_date(ts, df.schema[ts].dataType.typeName())
+
+
+def utc_instant(ts: str | Column, ts_type: str = "timestamp_ntz") -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant (TIMESTAMP).
+
+    Built from date and time-of-day parts so that no session time zone enters.
+    Stream watermarks need an instant; the logs store zone-less times.
+    """
+    c = col(ts)
+    if ts_type != "timestamp_ntz":
+        return c
+    micros = (
+        F.unix_date(c.cast("date")).cast("long") * F.lit(86_400_000_000)
+        + F.hour(c).cast("long") * F.lit(3_600_000_000)
+        + F.minute(c).cast("long") * F.lit(60_000_000)
+        + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    )
+    return F.timestamp_micros(micros)
+
+
+def utc_instant_of(df, ts: str) -> Column:
+    return utc_instant(ts, df.schema[ts].dataType.typeName())

@@ -1,6 +1,6 @@
-"""Reference SQL kept beside the report plans.
+"""Reference SQL kept beside the report code.
 
-Each `<report>.sql` file states the report in plain SQL (DuckDB dialect) over
+Each `<report>.sql` file states a report in plain SQL (DuckDB dialect) over
 the log tables registered as views under their own names. The test suite runs
 both and compares the results; the library itself never executes them.
 """
@@ -9,15 +9,24 @@ from __future__ import annotations
 
 from importlib import resources
 
+# Packages whose folders hold reference SQL files beside their report code.
+SQL_PACKAGES = ("adpulse.plans", "adpulse.streaming")
+
+
+def _files():
+    for pkg in SQL_PACKAGES:
+        for p in resources.files(pkg).iterdir():
+            if p.name.endswith(".sql"):
+                yield p.name[: -len(".sql")], p
+
 
 def reference_names() -> list[str]:
     """Names of the reports that have a reference SQL statement."""
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    )
+    return sorted(name for name, _ in _files())
 
 
 def reference_sql(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for n, p in _files():
+        if n == name:
+            return p.read_text()
+    raise KeyError(name)

@@ -95,7 +95,11 @@ def v2_yield_by_app(targeting_decisions, offers, ad_views, ad_actions, app_partn
 
 
 def offer_funnel_by_day(ad_views, ad_actions) -> DataFrame:
-    """Offerwall impressions, conversions and spend per (day, offer), either side present."""
+    """Offerwall impressions, conversions and spend per (day, offer), either side present.
+
+    Both event kinds are stacked and aggregated once, which gives the rows of a
+    full outer join of the two per-side aggregates without a join.
+    """
     from adpulse.functions.columns import OFFERWALL_SOURCES
 
     v = ad_views.where(F.col("source").isin(*OFFERWALL_SOURCES)).select(
@@ -104,7 +108,10 @@ def offer_funnel_by_day(ad_views, ad_actions) -> DataFrame:
     a = ad_actions.where(F.col("source").isin(*OFFERWALL_SOURCES)).select(
         "day", "offer_id", F.lit(False).alias("is_view"), F.col("advertiser_amount").alias("amount")
     )
-    g = v.unionByName(a).groupBy("day", "offer_id").agg(
+    # A full outer join on (day, offer_id) never matches a null offer, so a null
+    # offer's views and actions stay two separate rows: the side joins the key then.
+    side = F.when(F.col("offer_id").isNull(), F.col("is_view")).alias("null_offer_side")
+    g = v.unionByName(a).groupBy("day", "offer_id", side).agg(
         F.count_if(F.col("is_view")).alias("impressions"),
         F.count_if(~F.col("is_view")).alias("conversions"),
         F.sum("amount").alias("amount"),

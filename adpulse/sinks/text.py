@@ -25,8 +25,13 @@ def _checked_field(name: str, sep: str) -> F.Column:
     return F.coalesce(F.when(bad, F.raise_error(F.lit(msg))).otherwise(c), F.lit(""))
 
 
+def line(columns, sep: str = "\t") -> F.Column:
+    """One delimited text line from the named columns; fails on values that would break it."""
+    return F.concat_ws(sep, *[_checked_field(n, sep) for n in columns]).alias("value")
+
+
 def to_lines(df: DataFrame, sep: str = "\t") -> DataFrame:
-    return df.select(F.concat_ws(sep, *[_checked_field(n, sep) for n in df.columns]).alias("value"))
+    return df.select(line(df.columns, sep))
 
 
 def write_delimited(
