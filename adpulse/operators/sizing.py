@@ -22,3 +22,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame | None = None) -> DataFrame:
+    """Inner join of `big` with `small` (one row per key) that keeps hot keys off single tasks.
+
+    Rows of big whose key is in `hot_keys` (a bounded set of very frequent keys)
+    are joined map-side against the broadcast hot part of `small`; the other
+    rows take an ordinary shuffle join. Without hot keys it is a plain join.
+    """
+    if hot_keys is None:
+        return big.join(small, key)
+    hot = bounded_broadcast(hot_keys.select(key).distinct())
+    small_hot = bounded_broadcast(small.join(hot, key, "left_semi"))
+    hot_part = big.join(small_hot, key)
+    cold_part = big.join(hot, key, "left_anti").join(small.join(hot, key, "left_anti"), key)
+    return hot_part.unionByName(cold_part)
