@@ -142,7 +142,6 @@ def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions
     )
 
 
-@F.pandas_udf("double")
 def _normal_tail(z: pd.Series) -> pd.Series:
     # two-sided normal tail 2 (1 - Phi(|z|)) = erfc(|z| / sqrt 2)
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else None).astype("float64")
@@ -150,7 +149,7 @@ def _normal_tail(z: pd.Series) -> pd.Series:
 
 def two_sided_p_value(z: F.Column) -> F.Column:
     """Two-sided normal p-value of a z statistic (null stays null); runs on one row per group."""
-    return _normal_tail(z)
+    return F.pandas_udf(_normal_tail, "double")(z)
 
 
 def arm_lift_test(arm_yield_df: DataFrame) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Every report with reference SQL gives the same rows as DuckDB running that SQL."""
+
+import os
+
+import pytest
+
+from adpulse.jobs import experiment_job, reports
+from adpulse.plans.reference import reference_names, reference_sql
+from adpulse.streaming import streams
+from tests.comparing import duckdb_rows, same_rows
+
+MODULES = (reports, experiment_job, streams)
+
+
+def report(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+def test_every_sql_has_a_report():
+    for name in reference_names():
+        assert callable(report(name))
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference(spark, data_dir, name, data_set):
+    root = os.path.join(data_dir, data_set)
+    if not os.path.isdir(root):
+        root = os.path.join(os.path.dirname(data_dir.rstrip("/")), data_set)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {data_set} tables")
+    df = report(name)(spark, root)
+    got = [tuple(r) for r in df.collect()]
+    cols, want = duckdb_rows(root, reference_sql(name))
+    assert df.columns == cols
+    ok, msg = same_rows(got, want)
+    assert ok, msg
