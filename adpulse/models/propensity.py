@@ -35,34 +35,46 @@ def logged_label(accepted: str = "accepted") -> F.Column:
 
 
 def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], model_name: str) -> DataFrame:
-    """Train on non-held-out rows, score both splits; df carries label and held_out."""
+    """Train on non-held-out rows and score both splits; df carries label and held_out.
+
+    The hashed feature rows are persisted for the optimizer's passes and released
+    once the metrics (two rows) have been computed.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
     hasher = FeatureHasher(
         inputCols=categorical + numeric, outputCol="features",
         numFeatures=HASH_FEATURES, categoricalCols=categorical,
     )
-    data = hasher.transform(df.select("label", "held_out", *categorical, *numeric))
-    train = data.where(~F.col("held_out"))
-    model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
-    scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    rows = []
-    for held_out in (False, True):
-        part = scored.where(F.col("held_out") == held_out)
-        auc = evaluator.evaluate(part) if part.select("label").distinct().count() > 1 else None
-        rows.append((held_out, auc))
-    aucs = df.sparkSession.createDataFrame(rows, "held_out boolean, auc double")
-    eps = 1e-15
-    p = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
-    metrics = scored.groupBy("held_out").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("label").alias("positive_rate"),
-        F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("log_loss"),
-    )
-    return metrics.join(aucs, "held_out").select(
-        F.lit(model_name).alias("model"),
-        F.when(F.col("held_out"), F.lit("held_out")).otherwise(F.lit("train")).alias("split"),
-        "rows", "positive_rate", "accuracy", "log_loss", "auc",
+    data = hasher.transform(df.select("label", "held_out", *categorical, *numeric)).select(
+        "label", "held_out", "features"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = data.where(~F.col("held_out"))
+        model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
+        scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
+        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+        eps = 1e-15
+        p = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
+        metrics = scored.groupBy("held_out").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("label").alias("positive_rate"),
+            F.avg(((F.col("p") >= 0.5).cast("double") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("log_loss"),
+        ).collect()
+        out = []
+        for m in metrics:
+            part = scored.where(F.col("held_out") == m["held_out"])
+            both_classes = 0.0 < m["positive_rate"] < 1.0
+            auc = evaluator.evaluate(part) if both_classes else None
+            split = "held_out" if m["held_out"] else "train"
+            out.append((model_name, split, m["rows"], m["positive_rate"], m["accuracy"], m["log_loss"], auc))
+    finally:
+        data.unpersist()
+    return spark.createDataFrame(
+        out,
+        "model string, split string, rows bigint, positive_rate double, accuracy double, log_loss double, auc double",
     )
 
 

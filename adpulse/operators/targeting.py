@@ -146,7 +146,7 @@ def persona_reach(decisions: DataFrame, offers: DataFrame, match: str = "substri
     persona text, so no offer x persona product is ever built.
     """
     po = persona_only_offers(offers)
-    j = decisions.join(po.select("offer_id").distinct(), "offer_id", "left_semi")
+    j = decisions.join(bounded_broadcast(po.select("offer_id").distinct()), "offer_id", "left_semi")
 
     accepted = (
         j.select("offer_id", "ad_view_id", "udid")

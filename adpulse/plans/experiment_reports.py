@@ -154,13 +154,17 @@ def two_sided_p_value(z: F.Column) -> F.Column:
 
 def arm_lift_test(arm_yield_df: DataFrame) -> DataFrame:
     """Two-proportion z-test of conversion rate, test against control, per user type."""
-    t = arm_yield_df.where(F.col("control_type") == "test").groupBy("user_type").agg(
-        F.sum("impressions").alias("n1"), F.sum("conversions").alias("x1")
+    is_test = F.col("control_type") == "test"
+    is_control = F.col("control_type") == "control"
+    j0 = arm_yield_df.groupBy("user_type").agg(
+        F.sum(F.when(is_test, F.col("impressions"))).alias("n1"),
+        F.sum(F.when(is_test, F.col("conversions"))).alias("x1"),
+        F.sum(F.when(is_control, F.col("impressions"))).alias("n0"),
+        F.sum(F.when(is_control, F.col("conversions"))).alias("x0"),
+        F.count_if(is_test).alias("test_rows"),
+        F.count_if(is_control).alias("control_rows"),
     )
-    c = arm_yield_df.where(F.col("control_type") == "control").groupBy("user_type").agg(
-        F.sum("impressions").alias("n0"), F.sum("conversions").alias("x0")
-    )
-    j = t.join(c, "user_type").where((F.col("n1") > 0) & (F.col("n0") > 0))
+    j = j0.where((F.col("test_rows") > 0) & (F.col("control_rows") > 0) & (F.col("n1") > 0) & (F.col("n0") > 0))
     p1 = F.col("x1") / F.col("n1")
     p0 = F.col("x0") / F.col("n0")
     p = (F.col("x0") + F.col("x1")) / (F.col("n0") + F.col("n1"))

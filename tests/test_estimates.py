@@ -108,3 +108,28 @@ def test_acceptance_model_beats_chance_on_held_out_rows(spark, data_dir):
     m = {r.split: r for r in propensity.acceptance_model(spark, os.path.join(data_dir, "sf0.01")).collect()}
     assert m["held_out"].rows > 0 and m["train"].rows > m["held_out"].rows
     assert m["held_out"].auc > 0.8
+
+
+def test_lift_test_matches_direct_formula(spark, data_dir):
+    from adpulse.jobs import reports
+
+    root = os.path.join(data_dir, "sf0.01")
+    arms = reports.arm_yield(spark, root).collect()
+    by_type = {}
+    for r in arms:
+        d = by_type.setdefault(r.user_type, {"test": [0, 0], "control": [0, 0]})
+        if r.control_type in d:
+            d[r.control_type][0] += r.impressions
+            d[r.control_type][1] += r.conversions
+    got = {r.user_type: r for r in reports.arm_lift_test(spark, root).collect()}
+    assert got
+    for ut, d in by_type.items():
+        (n1, x1), (n0, x0) = d["test"], d["control"]
+        if not (n1 and n0):
+            continue
+        p1, p0, p = x1 / n1, x0 / n0, (x0 + x1) / (n0 + n1)
+        z = (p1 - p0) / math.sqrt(p * (1 - p) * (1 / n0 + 1 / n1))
+        r = got[ut]
+        assert math.isclose(r.z, z, rel_tol=1e-9)
+        assert math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9)
+        assert math.isclose(r.lift, p1 / p0 - 1, rel_tol=1e-9)
