@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the report code.
+"""SQL statements of the reports, kept beside the report code.
 
 Each `<report>.sql` file states a report in plain SQL (DuckDB dialect) over
 the log tables registered as views under their own names. The test suite runs
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Packages whose folders hold reference SQL files beside their report code.
+# Packages whose folders hold the SQL files beside their report code.
 SQL_PACKAGES = ("adpulse.plans", "adpulse.streaming")
 
 
@@ -20,12 +20,12 @@ def _files():
                 yield p.name[: -len(".sql")], p
 
 
-def reference_names() -> list[str]:
-    """Names of the reports that have a reference SQL statement."""
+def statement_names() -> list[str]:
+    """Names of the reports that have an SQL statement."""
     return sorted(name for name, _ in _files())
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     for n, p in _files():
         if n == name:
             return p.read_text()

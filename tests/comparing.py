@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result."""
+"""Helpers that compare a Spark result with the DuckDB result of its SQL statement."""
 
 from __future__ import annotations
 
@@ -40,4 +40,4 @@ def same_rows(a: list[tuple], b: list[tuple], digits: int = 9) -> tuple[bool, st
         return True, ""
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
-    return False, f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only reference: {only_b}"
+    return False, f"{len(a)} vs {len(b)} rows; only spark: {only_a}; only sql: {only_b}"

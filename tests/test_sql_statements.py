@@ -1,11 +1,11 @@
-"""Every report with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every report with an SQL statement gives the same rows as DuckDB running that statement."""
 
 import os
 
 import pytest
 
 from adpulse.jobs import experiment_job, reports
-from adpulse.plans.reference import reference_names, reference_sql
+from adpulse.plans.statements import statement_names, statement_sql
 from adpulse.streaming import streams
 from tests.comparing import duckdb_rows, same_rows
 
@@ -20,13 +20,13 @@ def report(name):
 
 
 def test_every_sql_has_a_report():
-    for name in reference_names():
+    for name in statement_names():
         assert callable(report(name))
 
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_names())
-def test_matches_reference(spark, data_dir, name, data_set):
+@pytest.mark.parametrize("name", statement_names())
+def test_matches_sql_statement(spark, data_dir, name, data_set):
     root = os.path.join(data_dir, data_set)
     if not os.path.isdir(root):
         root = os.path.join(os.path.dirname(data_dir.rstrip("/")), data_set)
@@ -34,7 +34,7 @@ def test_matches_reference(spark, data_dir, name, data_set):
         pytest.skip(f"no {data_set} tables")
     df = report(name)(spark, root)
     got = [tuple(r) for r in df.collect()]
-    cols, want = duckdb_rows(root, reference_sql(name))
+    cols, want = duckdb_rows(root, statement_sql(name))
     assert df.columns == cols
     ok, msg = same_rows(got, want)
     assert ok, msg
