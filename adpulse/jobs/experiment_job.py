@@ -45,6 +45,14 @@ def ab_experiment_job(spark: SparkSession, root: str, out: str | None = None, pr
     return counts
 
 
+def ab_labelled_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Labelled 2.0 requests, also written as tab text with their schema for later jobs."""
+    t = Tables(spark, root)
+    labelled = exp.ab_labelled_requests(t.targeting_decisions, t.ad_requests, t.arm_lookup)
+    write_delimited(labelled, out or f"{run_folder(spark, 'ab_labelled_requests')}/labelled_requests")
+    return labelled
+
+
 def ab_joined_requests(spark: SparkSession, root: str, sample_out: str | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Valid 2.0 decisions joined to request lines; any sample_rows of them are also stored."""
     t = Tables(spark, root)

@@ -9,7 +9,7 @@ from adpulse.plans.statements import statement_names, statement_sql
 from adpulse.streaming import streams
 from tests.comparing import duckdb_rows, same_rows
 
-MODULES = (reports, experiment_job, streams)
+MODULES = (experiment_job, reports, streams)
 
 
 def report(name):
