@@ -54,7 +54,8 @@ def known_requests(requests: DataFrame, arm_rule: str | None = None, arm_value:
     )
     if arm_rule is not None:
         r = r.where(arm("user_type", "control_test", arm_rule) == F.lit(arm_value))
-    return r.select("tracking_id", "user_type").distinct()
+    # hash-partitioned by the request id, so the join after the dedup needs no new shuffle
+    return r.select("tracking_id", "user_type").repartition("tracking_id").distinct()
 
 
 def decision_counts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -64,7 +65,11 @@ def decision_counts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     (tracking_id, user_type). Both sides are deduplicated before the join on the
     request id, so every joined row is already a distinct counted pair.
     """
-    d = decisions.select("ad_view_id", "udid", "offer_id", "decision").distinct()
+    d = (
+        decisions.select("ad_view_id", "udid", "offer_id", "decision")
+        .repartition("ad_view_id")
+        .distinct()
+    )
     return (
         d.join(requests, d["ad_view_id"] == requests["tracking_id"])
         .groupBy("offer_id", "user_type", F.col("decision").alias("accepted"))
@@ -78,9 +83,14 @@ def raw_decision_counts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     Each side is reduced to counts per join key first, so repeated lines multiply
     arithmetically instead of producing every pair.
     """
-    d = decisions.groupBy("ad_view_id", "offer_id", "decision").agg(F.count(F.lit(1)).alias("nd"))
+    d = (
+        decisions.repartition("ad_view_id")
+        .groupBy("ad_view_id", "offer_id", "decision")
+        .agg(F.count(F.lit(1)).alias("nd"))
+    )
     r = (
         classify_requests(requests)
+        .repartition("tracking_id")
         .groupBy("tracking_id", "user_type")
         .agg(F.count(F.lit(1)).alias("nr"))
     )
@@ -159,6 +169,7 @@ def arm_flag_counts(
 
     d = (
         valid_v2_decisions(targeting_decisions)
+        .repartition("avi", "udid")
         .groupBy("avi", "udid", "accepted")
         .agg(F.count(F.lit(1)).alias("nd"))
     )
@@ -169,7 +180,9 @@ def arm_flag_counts(
     )
     r = (
         requests.join(lk, ["exp_label", "control_test"])
-        .groupBy("tracking_id", F.col("udid").alias("tracking_udid"), "control_type")
+        .withColumnRenamed("udid", "tracking_udid")
+        .repartition("tracking_id", "tracking_udid")
+        .groupBy("tracking_id", "tracking_udid", "control_type")
         .agg(F.count(F.lit(1)).alias("nr"))
     )
     return (
