@@ -108,6 +108,11 @@ def v2_accept_by_persona(spark: SparkSession, root: str) -> DataFrame:
     return acc.v2_accept_by_persona(Tables(spark, root).targeting_decisions)
 
 
+def v2_accept_by_app(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return acc.v2_accept_by_app(t.targeting_decisions, t.offers)
+
+
 # A/B experiment
 def ab_v1_decisions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
@@ -157,6 +162,11 @@ def arm_yield(spark: SparkSession, root: str) -> DataFrame:
     return exp.arm_yield(t.targeting_decisions, t.ad_requests, t.arm_lookup, t.ad_views, t.ad_actions)
 
 
+def arm_yield_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return exp.arm_yield(t.targeting_decisions, t.ad_requests, t.arm_lookup, t.ad_views, t.ad_actions, by_day=True)
+
+
 def arm_lift_test(spark: SparkSession, root: str) -> DataFrame:
     return exp.arm_lift_test(arm_yield(spark, root))
 

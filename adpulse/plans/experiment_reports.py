@@ -107,12 +107,13 @@ def bucket_balance_check(ad_requests: DataFrame) -> DataFrame:
     )
 
 
-def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions) -> DataFrame:
+def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions, by_day: bool = False) -> DataFrame:
     """Requests, impressions, conversions and spend per labelled arm and user type.
 
     R is the distinct labelled (request, device, offer, arm) set; events join it
     on (ad_view_id, udid, offer_id). A key sits in one arm per distinct label, so
-    the join emits at most one row per event and arm label.
+    the join emits at most one row per event and arm label. With by_day, events
+    are split by their partition day and requests are counted over all days.
     """
     arms = ("user_type", "targeting_version", "control_type")
     r = (
@@ -124,18 +125,20 @@ def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions
     weights = r.where(
         F.col("ad_view_id").isNotNull() & F.col("udid").isNotNull() & F.col("offer_id").isNotNull()
     ).withColumn("weight", F.lit(1).cast("long"))
-    ev = attributed_events(ad_views, ad_actions, weights)
-    g = ev.groupBy(*arms).agg(
+    dims = {"event_day": F.col("day")} if by_day else {}
+    by = [*dims, *arms]
+    ev = attributed_events(ad_views, ad_actions, weights, dims, dims)
+    g = ev.groupBy(*by).agg(
         F.count_if(F.col("is_view")).alias("impressions"),
         F.count_if(~F.col("is_view")).alias("conversions"),
         F.sum("amount").alias("amount"),
     )
-    out = requests.join(g, list(arms), "left")
+    out = g.join(requests, list(arms)) if by_day else requests.join(g, list(arms), "left")
     imp = F.coalesce("impressions", F.lit(0).cast("long"))
     conv = F.coalesce("conversions", F.lit(0).cast("long"))
     sp = F.coalesce(spend("amount"), F.lit(0.0))
     return out.select(
-        *arms, "requests",
+        *by, "requests",
         imp.alias("impressions"), conv.alias("conversions"), sp.alias("spend"),
         ratio(conv, imp).alias("cvr"),
         (ratio(sp, imp) * 1000).alias("ecpm"),
