@@ -8,14 +8,15 @@ Aggregates run in update mode and their sink is a change log: each micro-batch
 writes the groups it changed to <out>/changes/batch_id=<n>, overwriting that
 folder, so a replayed batch rewrites identical files. The current result is the
 newest version of each group (max_by over batch_id). Views are deduplicated
-into an append-only Parquet table partitioned by day, whose commit log gives
-exactly-once output.
+against the stored table itself, so the result does not depend on the order in
+which files arrive, and a replayed batch rewrites only its own folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,8 +80,17 @@ def latest_groups(spark: SparkSession, out: str, keys: Sequence[str], schema: St
 
 # ---------------------------------------------------------------- views, deduplicated
 
+# A repeat arrives within this many days after the view's event day.
+REPEAT_ARRIVAL_DAYS = 3
+
+
 def dedup_views(views: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a view (same request, device, offer and time)."""
+    """Stateful streaming dedup of repeated deliveries (same request, device, offer and time).
+
+    Bounded state (keys of the last LATENESS of event time); it assumes batches
+    arrive roughly in time order, since rows older than the watermark are dropped.
+    `run_views_dedup` uses the order-free sink below instead.
+    """
     ts_type = views.schema["time"].dataType.typeName()
     return (
         views.withColumn("event_time", utc_instant("time", ts_type))
@@ -90,21 +100,81 @@ def dedup_views(views: DataFrame) -> DataFrame:
     )
 
 
+def _null_safe_keys(left: DataFrame, right: DataFrame) -> F.Column:
+    cond = None
+    for k in VIEW_KEYS:
+        c = left[k].eqNullSafe(right["s_" + k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def new_views_writer(table: str, schema: StructType):
+    """foreachBatch sink that appends only views not stored yet, whatever the batch order.
+
+    Each batch is deduplicated, then anti-joined (nulls equal) against the stored
+    views of earlier batches whose arrival day can hold a copy: event days of the
+    batch up to REPEAT_ARRIVAL_DAYS later, a partition-pruned read. New rows go to
+    day=<d>/batch_id=<n> folders with dynamic overwrite, so a replayed batch
+    rewrites exactly its own folders.
+    """
+    stored_schema = StructType(schema.fields + [StructType().add("batch_id", "long").fields[0]])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ts_type = batch.schema["time"].dataType.typeName()
+        rows = batch.dropDuplicates(list(VIEW_KEYS))
+        ev_day = utc_date("time", ts_type)
+        lo, hi, null_times = rows.agg(
+            F.min(ev_day), F.max(ev_day), F.count_if(F.col("time").isNull())
+        ).first()
+        try:
+            stored = spark.read.schema(stored_schema).parquet(table)
+        except AnalysisException:  # nothing stored yet
+            stored = None
+        if stored is not None and (lo is not None or null_times):
+            window = F.lit(False)
+            if lo is not None:
+                window = F.col("day").between(F.lit(lo), F.date_add(F.lit(hi), REPEAT_ARRIVAL_DAYS))
+            if null_times:
+                window = window | F.col("time").isNull()
+            seen = (
+                stored.where((F.col("batch_id") < batch_id) & window)
+                .select(*[F.col(k).alias("s_" + k) for k in VIEW_KEYS])
+                .distinct()
+            )
+            rows = rows.join(seen, _null_safe_keys(rows, seen), "left_anti")
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(table)
+        )
+
+    return write_batch
+
+
 def run_views_dedup(spark: SparkSession, source: str, schema: StructType, out: str, once: bool = True, files_per_batch=None):
-    deduped = dedup_views(stream_of(spark, source, schema, files_per_batch))
-    writer = deduped.writeStream.format("parquet").outputMode("append").partitionBy("day").option("path", f"{out}/views")
+    writer = (
+        stream_of(spark, source, schema, files_per_batch)
+        .writeStream.foreachBatch(new_views_writer(f"{out}/views", schema))
+    )
     return _run(writer, f"{out}/checkpoint", once)
 
 
 def stored_views(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{out}/views")
+    stored_schema = StructType(schema.fields + [StructType().add("batch_id", "long").fields[0]])
+    try:
+        return spark.read.schema(stored_schema).parquet(f"{out}/views").select(*schema.fieldNames())
+    except AnalysisException:  # the stream has stored nothing
+        return spark.createDataFrame([], schema)
 
 
 def stream_views_dedup(spark: SparkSession, root: str) -> DataFrame:
     schema = read_table(spark, root, "ad_views").schema
     out = run_folder(spark, "stream_views_dedup")
     run_views_dedup(spark, table_stream_path(root, "ad_views"), schema, out)
-    return stored_views(spark, out, schema).select(*schema.fieldNames())
+    return stored_views(spark, out, schema)
 
 
 # ---------------------------------------------------------------- yield per offer and event day

@@ -33,6 +33,22 @@ def test_views_dedup_across_batches_and_restarts(spark, scratch):
     assert got == [("r1", "u1"), ("r2", None), ("r3", "u3")]
 
 
+def test_views_dedup_in_any_order(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    late = T0 + dt.timedelta(days=20)
+    new = {"ad_view_id": "n1", "udid": "u1", "offer_id": "o1", "time": late, "day": late.date()}
+    old = {"ad_view_id": "o1", "udid": None, "offer_id": "o1", "time": None, "day": T0.date()}
+    early = {"ad_view_id": "e1", "udid": "u1", "offer_id": "o1", "time": T0, "day": T0.date()}
+    schema = views(spark, [new]).schema
+    land(views(spark, [new, old]), src, "b1")
+    streams.run_views_dedup(spark, os.path.join(src, "*"), schema, out)
+    # older rows after newer ones, with repeats of both (one arriving a day later)
+    land(views(spark, [early, old, dict(new, day=(late + dt.timedelta(days=1)).date())]), src, "b2")
+    streams.run_views_dedup(spark, os.path.join(src, "*"), schema, out)
+    got = sorted(r.ad_view_id for r in streams.stored_views(spark, out, schema).collect())
+    assert got == ["e1", "n1", "o1"]
+
+
 def test_offer_yield_counts_late_rows_once(spark, scratch):
     vsrc, asrc, out = (os.path.join(scratch, n) for n in ("v", "a", "out"))
     v1 = {"ad_view_id": "r1", "udid": "u1", "offer_id": "o1", "source": "offerwall", "time": T0}
