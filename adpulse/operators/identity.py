@@ -5,8 +5,9 @@ found by min-label propagation: every id takes the smallest device label among
 its devices, every device the smallest label among its ids, and each device
 then jumps to its label's own label (pointer jumping), which shortens long
 chains geometrically. Each round is two grouped minimums and two joins; labels
-only decrease, so the loop stops when no label changes. Lineage is cut every
-round with a reliable checkpoint, so a lost executor recomputes one round.
+only decrease, so the loop stops when no label changes. Every round's labels
+are written to the shared folder and read back, which cuts the lineage: a lost
+executor recomputes at most one round.
 
 A publisher user id shared by a huge number of devices (a placeholder such as
 '0') would put all its edges in one task; ids above `hot_degree` edges are
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.operators.sizing import lookup_join
-from adpulse.sinks.workspace import ensure_checkpoint_dir
+from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
 HOT_DEGREE = 100_000
@@ -37,22 +38,36 @@ def device_edges(actions: DataFrame) -> DataFrame:
     )
 
 
-def connected_devices(actions: DataFrame, hot_degree: int = HOT_DEGREE, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(udid, label): label = smallest udid of the device's component."""
+def connected_devices(
+    actions: DataFrame,
+    hot_degree: int = HOT_DEGREE,
+    max_rounds: int = MAX_ROUNDS,
+    work: str | None = None,
+) -> DataFrame:
+    """(udid, label): label = smallest udid of the device's component.
+
+    Edges and each round's labels are written as Parquet under `work` (a new run
+    folder under the shared checkpoint folder by default), which cuts the lineage
+    and computes every round exactly once.
+    """
     spark = actions.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = device_edges(actions).checkpoint()
-    hot = (
-        edges.groupBy("pid").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > hot_degree).select("pid")
-    ).checkpoint()
+    work = work or run_folder(spark, "identity_clusters")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    edges = stored(device_edges(actions), "edges")
+    hot = edges.groupBy("pid").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > hot_degree).select("pid")
+    hot = stored(hot, "hot_ids")
     if hot.isEmpty():
         hot = None
-    labels = (
-        actions.where(F.col("udid").isNotNull()).select("udid").distinct()
-        .withColumn("label", F.col("udid"))
-        .checkpoint()
+    labels = stored(
+        actions.where(F.col("udid").isNotNull()).select("udid").distinct().withColumn("label", F.col("udid")),
+        "labels/round=0",
     )
-    for _ in range(max_rounds):
+    for r in range(1, max_rounds + 1):
         per_pid = edges.join(labels, "udid").groupBy("pid").agg(F.min("label").alias("plabel"))
         offered = (
             lookup_join(edges, per_pid, "pid", hot)
@@ -60,19 +75,19 @@ def connected_devices(actions: DataFrame, hot_degree: int = HOT_DEGREE, max_roun
             .agg(F.min("plabel").alias("offer"))
         )
         step = labels.join(offered, "udid", "left").select(
-            "udid", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "udid", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         parent = step.select(F.col("udid").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "udid", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        stable = (
-            jumped.join(labels.withColumnRenamed("label", "before"), "udid")
-            .where(F.col("label") != F.col("before"))
-            .isEmpty()
+        jumped = stored(
+            step.join(parent, "label", "left").select(
+                "udid",
+                F.least("label", F.coalesce("grand", "label")).alias("label"),
+                (F.least("label", F.coalesce("grand", "label")) != F.col("before")).alias("changed"),
+            ),
+            f"labels/round={r}",
         )
-        labels = jumped
-        if stable:
+        labels = jumped.select("udid", "label")
+        if jumped.where(F.col("changed")).isEmpty():
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 

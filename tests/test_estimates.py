@@ -133,3 +133,12 @@ def test_lift_test_matches_direct_formula(spark, data_dir):
         assert math.isclose(r.z, z, rel_tol=1e-9)
         assert math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9)
         assert math.isclose(r.lift, p1 / p0 - 1, rel_tol=1e-9)
+
+
+def test_long_chain_converges(spark):
+    # made-up devices linked in one long chain d000 - d001 - ... - d199 through shared ids
+    n = 200
+    pairs = [(f"d{i:03d}", f"p{i}") for i in range(n)] + [(f"d{i + 1:03d}", f"p{i}") for i in range(n - 1)]
+    actions = table(spark, "ad_actions", [{"udid": u, "publisher_user_id": p} for u, p in reversed(pairs)])
+    got = {r.udid: (r.cluster_id, r.cluster_size) for r in identity_clusters(actions).collect()}
+    assert got == {f"d{i:03d}": ("d000", n) for i in range(n)}
