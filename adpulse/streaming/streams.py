@@ -7,7 +7,13 @@ where it left off without losing or repeating rows.
 Aggregates run in update mode and their sink is a change log: each micro-batch
 writes the groups it changed to <out>/changes/batch_id=<n>, overwriting that
 folder, so a replayed batch rewrites identical files. The current result is the
-newest version of each group (max_by over batch_id). Views are deduplicated
+newest version of each group (max_by over batch_id). Every `compact_every`
+batches the sink also stores that result as <out>/snapshots/through=<n> and then
+marks it complete under <out>/marks/through=<n>; readers start from the newest
+complete snapshot and read only the change folders after it, so reading cost
+follows the number of groups, not the number of batches. Change folders at or
+before a marked snapshot are no longer read and can go to the storage's own
+retention. Views are deduplicated
 against the stored table itself, so the result does not depend on the order in
 which files arrive, and a replayed batch rewrites only its own folders.
 """
@@ -61,19 +67,57 @@ def _run(query_writer, checkpoint: str, once: bool):
     return q
 
 
-def changelog_writer(out: str):
+# Batches between two snapshots of a change log.
+COMPACT_EVERY = 100
+
+
+def changelog_writer(out: str, keys: Sequence[str], compact_every: int | None = COMPACT_EVERY):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changelog(batch.sparkSession, out, keys, batch.schema, batch_id)
 
     return write_batch
 
 
-def latest_groups(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Newest version of every group written by a change-log sink."""
-    fields = [f.name for f in schema.fields if f.name not in keys]
-    changes = spark.read.schema(schema.add("batch_id", "long")).option("basePath", f"{out}/changes").parquet(
-        f"{out}/changes"
+def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType, through: int) -> None:
+    """Store the newest version of every group as of batch `through`, then mark it complete.
+
+    The snapshot is built from the newest complete snapshot before `through`, so a
+    replayed batch rebuilds the same files; the mark is written last, so readers
+    never start from a snapshot that is still being written.
+    """
+    current = latest_groups(spark, out, keys, schema, through=through)
+    current.write.mode("overwrite").parquet(f"{out}/snapshots/through={through}")
+    spark.range(1).select(F.lit(True).alias("complete")).write.mode("overwrite").parquet(
+        f"{out}/marks/through={through}"
     )
+
+
+def _newest_mark(spark: SparkSession, out: str, before: int | None) -> int | None:
+    try:
+        marks = spark.read.parquet(f"{out}/marks")
+    except AnalysisException:
+        return None
+    if before is not None:
+        marks = marks.where(F.col("through") < before)
+    return marks.agg(F.max("through")).first()[0]
+
+
+def latest_groups(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType,
+                  through: int | None = None) -> DataFrame:
+    """Newest version of every group written by a change-log sink (up to batch `through`)."""
+    fields = [f.name for f in schema.fields if f.name not in keys]
+    with_batch = StructType(list(schema.fields)).add("batch_id", "long")
+    changes = spark.read.schema(with_batch).option("basePath", f"{out}/changes").parquet(f"{out}/changes")
+    mark = _newest_mark(spark, out, through)
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    if mark is not None:
+        base = spark.read.schema(schema).parquet(f"{out}/snapshots/through={mark}")
+        changes = changes.where(F.col("batch_id") > mark).unionByName(
+            base.withColumn("batch_id", F.lit(mark).cast("long"))
+        )
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*fields), "batch_id").alias("v"))
     return newest.select(*keys, *[F.col("v")[f].alias(f) for f in fields])
 
@@ -212,12 +256,13 @@ def offer_yield_updates(views: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def run_offer_yield(spark, views_source, views_schema, actions_source, actions_schema, out, once=True, files_per_batch=None):
+def run_offer_yield(spark, views_source, views_schema, actions_source, actions_schema, out, once=True, files_per_batch=None,
+                    compact_every=COMPACT_EVERY):
     u = offer_yield_updates(
         stream_of(spark, views_source, views_schema, files_per_batch),
         stream_of(spark, actions_source, actions_schema, files_per_batch),
     )
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, YIELD_KEYS, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 
@@ -269,9 +314,10 @@ def currency_view_updates(views: DataFrame, app_partners: DataFrame, currencies:
     )
 
 
-def run_currency_views(spark, source, schema, app_partners, currencies, out, once=True, files_per_batch=None):
+def run_currency_views(spark, source, schema, app_partners, currencies, out, once=True, files_per_batch=None,
+                       compact_every=COMPACT_EVERY):
     u = currency_view_updates(stream_of(spark, source, schema, files_per_batch), app_partners, currencies)
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, CURRENCY_KEYS, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 
@@ -307,9 +353,9 @@ def acceptance_updates(decisions: DataFrame) -> DataFrame:
     )
 
 
-def run_acceptance(spark, source, schema, out, once=True, files_per_batch=None):
+def run_acceptance(spark, source, schema, out, once=True, files_per_batch=None, compact_every=COMPACT_EVERY):
     u = acceptance_updates(stream_of(spark, source, schema, files_per_batch))
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out))
+    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, ACCEPT_KEYS, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 

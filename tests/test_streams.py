@@ -81,3 +81,42 @@ def test_acceptance_stream_restart(spark, scratch):
     streams.run_acceptance(spark, os.path.join(src, "*"), td.schema, out)
     got = [tuple(r) for r in streams.acceptance_result(spark, out).collect()]
     assert got == [("2026-03-10", "o1", 1, 1, 0.5)]
+
+
+def test_compacted_changelog_matches_full_log(spark, scratch):
+    src = os.path.join(scratch, "src")
+    # made-up decisions: one file per batch, groups changing in several batches
+    batches = [
+        [("2026-03-10", "r1", "o1", "true"), ("2026-03-10", "r2", "o2", "false")],
+        [("2026-03-10", "r3", "o1", "false"), ("2026-03-11", None, "o1", "true")],
+        [("2026-03-11", "r4", "o1", "true"), ("2026-03-10", "r5", "o2", "junk")],
+        [("2026-03-10", "r6", None, "true")],
+        [("2026-03-10", "r7", "o1", "true"), ("2026-03-12", "r8", "o3", "false")],
+    ]
+    frames = [table(spark, "targeting_decisions",
+                    [dict(zip(("etl_date", "avi", "offer_id", "accepted"), r)) for r in b]) for b in batches]
+    schema = frames[0].schema
+    compacted, full = os.path.join(scratch, "compacted"), os.path.join(scratch, "full")
+    for i, f in enumerate(frames[:3]):
+        land(f, src, f"b{i}")
+    run = dict(files_per_batch=1)
+    streams.run_acceptance(spark, os.path.join(src, "*"), schema, compacted, compact_every=2, **run)
+    for i, f in enumerate(frames[3:], start=3):
+        land(f, src, f"b{i}")
+    streams.run_acceptance(spark, os.path.join(src, "*"), schema, compacted, compact_every=2, **run)
+    streams.run_acceptance(spark, os.path.join(src, "*"), schema, full, compact_every=None, **run)
+
+    assert sorted(os.listdir(os.path.join(compacted, "marks"))) == ["through=1", "through=3"]
+    def rows(out):
+        return sorted((tuple(r) for r in streams.acceptance_result(spark, out).collect()),
+                      key=lambda r: (r[0], r[1] or ""))
+
+    got = rows(compacted)
+    assert got == rows(full)
+    assert got == [
+        ("2026-03-10", None, 1, 0, 1.0),
+        ("2026-03-10", "o1", 2, 1, 2 / 3),
+        ("2026-03-10", "o2", 0, 1, 0.0),
+        ("2026-03-11", "o1", 1, 0, 1.0),
+        ("2026-03-12", "o3", 0, 1, 0.0),
+    ]
