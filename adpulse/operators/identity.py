@@ -10,8 +10,9 @@ are written to the shared folder and read back, which cuts the lineage: a lost
 executor recomputes at most one round.
 
 A publisher user id shared by a huge number of devices (a placeholder such as
-'0') would put all its edges in one task; ids above `hot_degree` edges are
-joined map-side instead.
+'0'), a device id shared by many rows (a zeroed advertising id) or the label of
+a giant component would put all its rows in one task; keys above `hot_degree`
+rows are joined map-side against a broadcast of their (bounded) set instead.
 """
 
 from __future__ import annotations
@@ -58,31 +59,36 @@ def connected_devices(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    def hot_keys(df: DataFrame, key: str, name: str) -> DataFrame | None:
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        hot = stored(counts.where(F.col("rows") > hot_degree).select(key), name)
+        return None if hot.isEmpty() else hot
+
     edges = stored(device_edges(actions), "edges")
-    hot = edges.groupBy("pid").agg(F.count(F.lit(1)).alias("deg")).where(F.col("deg") > hot_degree).select("pid")
-    hot = stored(hot, "hot_ids")
-    if hot.isEmpty():
-        hot = None
+    hot_pids = hot_keys(edges, "pid", "hot_ids")
+    hot_devices = hot_keys(edges, "udid", "hot_devices")
     labels = stored(
         actions.where(F.col("udid").isNotNull()).select("udid").distinct().withColumn("label", F.col("udid")),
         "labels/round=0",
     )
     for r in range(1, max_rounds + 1):
-        per_pid = edges.join(labels, "udid").groupBy("pid").agg(F.min("label").alias("plabel"))
+        per_pid = lookup_join(edges, labels, "udid", hot_devices).groupBy("pid").agg(F.min("label").alias("plabel"))
         offered = (
-            lookup_join(edges, per_pid, "pid", hot)
+            lookup_join(edges, per_pid, "pid", hot_pids)
             .groupBy("udid")
             .agg(F.min("plabel").alias("offer"))
         )
         step = labels.join(offered, "udid", "left").select(
             "udid", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
+        # every label is some device's own id, so each row finds its label's label
         parent = step.select(F.col("udid").alias("label"), F.col("label").alias("grand"))
+        big_labels = hot_keys(labels, "label", f"hot_labels/round={r}")
         jumped = stored(
-            step.join(parent, "label", "left").select(
+            lookup_join(step, parent, "label", big_labels).select(
                 "udid",
-                F.least("label", F.coalesce("grand", "label")).alias("label"),
-                (F.least("label", F.coalesce("grand", "label")) != F.col("before")).alias("changed"),
+                F.least("label", "grand").alias("label"),
+                (F.least("label", "grand") != F.col("before")).alias("changed"),
             ),
             f"labels/round={r}",
         )

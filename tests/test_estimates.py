@@ -43,9 +43,11 @@ def brute_clusters(pairs):
 
 
 def test_chain_and_hub_clusters(spark):
-    # made-up devices: a chain d1-d2-d3-d4 through ids, a hub id shared by h*, a loner, blank ids
+    # made-up devices: a chain d1-d2-d3-d4 through ids, a hub id shared by h*, a device z with
+    # many ids, a loner, blank ids
     pairs = [("d1", "a"), ("d2", "a"), ("d2", "b"), ("d3", "b"), ("d3", " c"), ("d4", "c "),
-             ("h1", "0"), ("h2", "0"), ("h3", "0"), ("x", None), ("y", "  "), (None, "a"), ("y", "")]
+             ("h1", "0"), ("h2", "0"), ("h3", "0"), ("x", None), ("y", "  "), (None, "a"), ("y", ""),
+             ("z", "p"), ("z", "q"), ("z", "r"), ("w", "r"), ("z", "p")]
     actions = table(spark, "ad_actions", [{"udid": u, "publisher_user_id": p} for u, p in pairs])
     want = brute_clusters(pairs)
     for hot in (100, 2):
