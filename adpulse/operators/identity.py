@@ -98,10 +98,16 @@ def connected_devices(
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
-def identity_clusters(actions: DataFrame, hot_degree: int = HOT_DEGREE) -> DataFrame:
-    labels = connected_devices(actions, hot_degree)
+def identity_clusters(actions: DataFrame, hot_degree: int = HOT_DEGREE, work: str | None = None) -> DataFrame:
+    """(udid, cluster_id, cluster_size) for every device; the rounds are kept under `work`."""
+    spark = actions.sparkSession
+    work = work or run_folder(spark, "identity_clusters")
+    labels = connected_devices(actions, hot_degree, work=work)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    big = sizes.where(F.col("cluster_size") > hot_degree).select("label")
+    sizes.where(F.col("cluster_size") > hot_degree).select("label").write.mode("overwrite").parquet(
+        f"{work}/big_clusters"
+    )
+    big = spark.read.parquet(f"{work}/big_clusters")
     with_size = lookup_join(labels, sizes, "label", None if big.isEmpty() else big)
     return with_size.select("udid", F.col("label").alias("cluster_id"), "cluster_size")
 

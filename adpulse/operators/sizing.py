@@ -24,17 +24,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
-def lookup_join(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame | None = None) -> DataFrame:
+def lookup_join(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame | None = None,
+                max_hot: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Inner join of `big` with `small` (one row per key) that keeps hot keys off single tasks.
 
-    Rows of big whose key is in `hot_keys` (a bounded set of very frequent keys)
-    are joined map-side against the broadcast hot part of `small`; the other
-    rows take an ordinary shuffle join. Without hot keys it is a plain join.
+    Rows of big whose key is in `hot_keys` (a set of very frequent keys, best
+    already stored) are joined map-side against the broadcast hot part of
+    `small`; the other rows take an ordinary shuffle join. Only the hot key set
+    is measured: with one row per key, the hot part of small is no larger, so
+    small itself is not computed for the check. With no hot keys, or more than
+    `max_hot` of them, it is a plain join.
     """
     if hot_keys is None:
         return big.join(small, key)
-    hot = bounded_broadcast(hot_keys.select(key).distinct())
-    small_hot = bounded_broadcast(small.join(hot, key, "left_semi"))
+    hot = hot_keys.select(key).distinct()
+    if hot.limit(max_hot + 1).count() > max_hot:
+        return big.join(small, key)
+    hot = F.broadcast(hot)
+    small_hot = F.broadcast(small.join(hot, key, "left_semi"))
     hot_part = big.join(small_hot, key)
     cold_part = big.join(hot, key, "left_anti").join(small.join(hot, key, "left_anti"), key)
     return hot_part.unionByName(cold_part)
