@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators.experiments import count_by_arm_and_flag
 from adpulse.plans import experiment_reports as exp
 from adpulse.sinks.text import read_delimited, write_delimited
-from adpulse.sinks.workspace import run_folder
+from adpulse.sinks.workspace import materialized, run_folder
 from adpulse.sources.tables import Tables
 
 SAMPLE_ROWS = 10_000
@@ -46,18 +46,29 @@ def ab_experiment_job(spark: SparkSession, root: str, out: str | None = None, pr
 
 
 def ab_labelled_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Labelled 2.0 requests, also written as tab text with their schema for later jobs."""
+    """Labelled 2.0 requests, also written as tab text with their schema for later jobs.
+
+    The join runs once, into a Parquet table of the run; the text and the
+    returned rows are read from it.
+    """
     t = Tables(spark, root)
-    labelled = exp.ab_labelled_requests(t.targeting_decisions, t.ad_requests, t.arm_lookup)
-    write_delimited(labelled, out or f"{run_folder(spark, 'ab_labelled_requests')}/labelled_requests")
+    run = run_folder(spark, "ab_labelled_requests")
+    labelled = materialized(exp.ab_labelled_requests(t.targeting_decisions, t.ad_requests, t.arm_lookup),
+                            f"{run}/table")
+    write_delimited(labelled, out or f"{run}/labelled_requests")
     return labelled
 
 
 def ab_joined_requests(spark: SparkSession, root: str, sample_out: str | None = None, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Valid 2.0 decisions joined to request lines; any sample_rows of them are also stored."""
+    """Valid 2.0 decisions joined to request lines; any sample_rows of them are also stored.
+
+    The join runs once, into a Parquet table of the run; the sample is a limit
+    over that table's scan, so it does not repeat the join's shuffles.
+    """
     t = Tables(spark, root)
-    joined = exp.ab_joined_requests(t.targeting_decisions, t.ad_requests)
-    write_delimited(joined.limit(sample_rows), sample_out or f"{run_folder(spark, 'ab_joined_requests')}/sample")
+    run = run_folder(spark, "ab_joined_requests")
+    joined = materialized(exp.ab_joined_requests(t.targeting_decisions, t.ad_requests), f"{run}/table")
+    write_delimited(joined.limit(sample_rows), sample_out or f"{run}/sample")
     return joined
 
 

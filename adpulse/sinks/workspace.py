@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,3 +27,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let DataFrame.checkpoint() write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/adpulse/rdd-checkpoints")
+
+
+def materialized(df: DataFrame, path: str) -> DataFrame:
+    """Compute `df` once into Parquet at `path` and read it back.
+
+    Later writes and the caller then scan the stored table instead of running
+    the plan again, and the stored table cuts the lineage.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
