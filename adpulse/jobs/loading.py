@@ -17,13 +17,22 @@ from adpulse.sources.logs import (
 def load_request_log(
     spark: SparkSession, log_root: str, days: Sequence[str] | None = None, columnar_out: str | None = None
 ) -> DataFrame:
-    """Request lines of the chosen days; optionally also written as Parquet partitioned by day."""
+    """Request lines of the chosen days; optionally also written as Parquet partitioned by day.
+
+    When written, the stored table is returned, so the text is parsed once.
+    """
     requests = read_request_log(spark, log_root, days)
     if columnar_out:
         requests.write.mode("overwrite").partitionBy("day").parquet(columnar_out)
+        return stored_table(spark, columnar_out, requests)
     return requests
 
 
+def stored_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The partitioned Parquet table at `path`, with the columns and types of `like`."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def load_targeting_log(
     spark: SparkSession,
     log_roots: dict[str, str],
@@ -33,7 +42,8 @@ def load_targeting_log(
     """2.0 decision logs of any layouts ({layout: root}) as one canonical table.
 
     Lines without a publisher app id go to the quarantine output; the valid lines
-    are returned (and written as Parquet partitioned by etl_date when asked).
+    are returned (and written as Parquet partitioned by etl_date when asked, in
+    which case the stored table is what is returned).
     """
     parts = [read_decision_log(spark, root, layout) for layout, root in log_roots.items()]
     decisions = parts[0]
@@ -44,6 +54,7 @@ def load_targeting_log(
         quarantined.write.mode("overwrite").parquet(quarantine_out)
     if canonical_out:
         valid.write.mode("overwrite").partitionBy("etl_date").parquet(canonical_out)
+        return stored_table(spark, canonical_out, valid)
     return valid
 
 
