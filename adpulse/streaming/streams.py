@@ -4,18 +4,20 @@ Sources are file streams over folders (or globs) where new Parquet files of a
 log table land. State lives in the checkpoint, so a stopped query restarts
 where it left off without losing or repeating rows.
 
-Aggregates run in update mode and their sink is a change log: each micro-batch
-writes the groups it changed to <out>/changes/batch_id=<n>, overwriting that
-folder, so a replayed batch rewrites identical files. The current result is the
-newest version of each group (max_by over batch_id). Every `compact_every`
-batches the sink also stores that result as <out>/snapshots/through=<n> and then
-marks it complete under <out>/marks/through=<n>; readers start from the newest
-complete snapshot and read only the change folders after it, so reading cost
-follows the number of groups, not the number of batches. Change folders at or
-before a marked snapshot are no longer read and can go to the storage's own
-retention. Views are deduplicated
-against the stored table itself, so the result does not depend on the order in
-which files arrive, and a replayed batch rewrites only its own folders.
+Aggregates are additive (counts and sums), so they keep no streaming state:
+each micro-batch aggregates its own rows and writes those partial totals to
+<out>/changes/batch_id=<n>, overwriting that folder, so a replayed batch
+rewrites identical files. The current result sums the partial totals of every
+group. No row is ever dropped for arriving late, and no state grows with the
+number of groups. Every `compact_every` batches the sink also stores the
+running totals as <out>/snapshots/through=<n> and then marks them complete
+under <out>/marks/through=<n>; readers start from the newest complete snapshot
+and read only the change folders after it, so reading cost follows the number
+of groups, not the number of batches. Change folders at or before a marked
+snapshot are no longer read and can go to the storage's own retention. Views
+are deduplicated against the stored table itself, so the result does not
+depend on the order in which files arrive, and a replayed batch rewrites only
+its own folders.
 """
 
 from __future__ import annotations
@@ -71,23 +73,26 @@ def _run(query_writer, checkpoint: str, once: bool):
 COMPACT_EVERY = 100
 
 
-def changelog_writer(out: str, keys: Sequence[str], compact_every: int | None = COMPACT_EVERY):
+def changelog_writer(out: str, keys: Sequence[str], totals, compact_every: int | None = COMPACT_EVERY):
+    """foreachBatch sink writing `totals(batch)` (partial counts and sums per group) for each batch."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        part = totals(batch)
+        part.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_changelog(batch.sparkSession, out, keys, batch.schema, batch_id)
+            compact_changelog(batch.sparkSession, out, keys, part.schema, batch_id)
 
     return write_batch
 
 
 def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType, through: int) -> None:
-    """Store the newest version of every group as of batch `through`, then mark it complete.
+    """Store the running totals of every group as of batch `through`, then mark them complete.
 
     The snapshot is built from the newest complete snapshot before `through`, so a
     replayed batch rebuilds the same files; the mark is written last, so readers
     never start from a snapshot that is still being written.
     """
-    current = latest_groups(spark, out, keys, schema, through=through)
+    current = running_totals(spark, out, keys, schema, through=through)
     current.write.mode("overwrite").parquet(f"{out}/snapshots/through={through}")
     spark.range(1).select(F.lit(True).alias("complete")).write.mode("overwrite").parquet(
         f"{out}/marks/through={through}"
@@ -104,22 +109,26 @@ def _newest_mark(spark: SparkSession, out: str, before: int | None) -> int | Non
     return marks.agg(F.max("through")).first()[0]
 
 
-def latest_groups(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType,
-                  through: int | None = None) -> DataFrame:
-    """Newest version of every group written by a change-log sink (up to batch `through`)."""
+def running_totals(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType,
+                   through: int | None = None) -> DataFrame:
+    """Sum of the partial totals of every group written by a change-log sink (up to batch `through`).
+
+    A measure stays null for a group whose every partial total is null.
+    """
     fields = [f.name for f in schema.fields if f.name not in keys]
     with_batch = StructType(list(schema.fields)).add("batch_id", "long")
-    changes = spark.read.schema(with_batch).option("basePath", f"{out}/changes").parquet(f"{out}/changes")
+    try:
+        changes = spark.read.schema(with_batch).option("basePath", f"{out}/changes").parquet(f"{out}/changes")
+    except AnalysisException:  # the stream has not finished a batch yet
+        changes = spark.createDataFrame([], with_batch)
     mark = _newest_mark(spark, out, through)
     if through is not None:
         changes = changes.where(F.col("batch_id") <= through)
+    parts = changes.drop("batch_id")
     if mark is not None:
         base = spark.read.schema(schema).parquet(f"{out}/snapshots/through={mark}")
-        changes = changes.where(F.col("batch_id") > mark).unionByName(
-            base.withColumn("batch_id", F.lit(mark).cast("long"))
-        )
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*fields), "batch_id").alias("v"))
-    return newest.select(*keys, *[F.col("v")[f].alias(f) for f in fields])
+        parts = changes.where(F.col("batch_id") > mark).drop("batch_id").unionByName(base)
+    return parts.groupBy(*keys).agg(*[F.sum(f).alias(f) for f in fields])
 
 
 # ---------------------------------------------------------------- views, deduplicated
@@ -226,8 +235,8 @@ def stream_views_dedup(spark: SparkSession, root: str) -> DataFrame:
 YIELD_KEYS = ("event_day", "offer_id")
 
 
-def offer_yield_updates(views: DataFrame, actions: DataFrame) -> DataFrame:
-    """Running impressions, conversions and amount per (event day, offer) of two event streams."""
+def offer_yield_events(views: DataFrame, actions: DataFrame) -> DataFrame:
+    """Impression and conversion rows of the two event streams, with their UTC event day."""
 
     def side(df: DataFrame, is_view: bool) -> DataFrame:
         ts_type = df.schema["time"].dataType.typeName()
@@ -240,36 +249,32 @@ def offer_yield_updates(views: DataFrame, actions: DataFrame) -> DataFrame:
         )
 
     v = side(views.where(F.col("source").isin(*IMPRESSION_SOURCES)), True)
-    a = side(actions, False)
-    events = v.unionByName(a).withColumn(
-        "day_start", F.timestamp_seconds(F.unix_date("event_day").cast("long") * 86400)
-    )
-    return (
-        events.withWatermark("day_start", LATENESS)
-        .groupBy("day_start", *YIELD_KEYS)
-        .agg(
-            F.count_if(F.col("is_view")).alias("impressions"),
-            F.count_if(~F.col("is_view")).alias("conversions"),
-            F.sum("amount").alias("amount"),
-        )
-        .drop("day_start")
+    return v.unionByName(side(actions, False))
+
+
+def offer_yield_totals(events: DataFrame) -> DataFrame:
+    """Impressions, conversions and advertiser amount per (event day, offer)."""
+    return events.groupBy(*YIELD_KEYS).agg(
+        F.count_if(F.col("is_view")).alias("impressions"),
+        F.count_if(~F.col("is_view")).alias("conversions"),
+        F.sum("amount").alias("amount"),
     )
 
 
 def run_offer_yield(spark, views_source, views_schema, actions_source, actions_schema, out, once=True, files_per_batch=None,
                     compact_every=COMPACT_EVERY):
-    u = offer_yield_updates(
+    events = offer_yield_events(
         stream_of(spark, views_source, views_schema, files_per_batch),
         stream_of(spark, actions_source, actions_schema, files_per_batch),
     )
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, YIELD_KEYS, compact_every))
+    writer = events.writeStream.foreachBatch(changelog_writer(out, YIELD_KEYS, offer_yield_totals, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 
 def offer_yield_result(spark: SparkSession, out: str) -> DataFrame:
     schema = StructType().add("event_day", "date").add("offer_id", "string").add(
         "impressions", "long").add("conversions", "long").add("amount", "long")
-    g = latest_groups(spark, out, YIELD_KEYS, schema)
+    g = running_totals(spark, out, YIELD_KEYS, schema)
     return g.select(
         *YIELD_KEYS,
         F.coalesce("impressions", F.lit(0).cast("long")).alias("impressions"),
@@ -294,9 +299,9 @@ def stream_offer_yield(spark: SparkSession, root: str) -> DataFrame:
 CURRENCY_KEYS = ("day", "app_id", "app_name", "partner_id", "partner_name", "currency_type")
 
 
-def currency_view_updates(views: DataFrame, app_partners: DataFrame, currencies: DataFrame,
-                          sdk_version: str = "11.2.0", platform: str = "android") -> DataFrame:
-    """Running views with a device per partition day, app and currency type (stream-static joins)."""
+def sdk_app_views(views: DataFrame, app_partners: DataFrame, currencies: DataFrame,
+                  sdk_version: str = "11.2.0", platform: str = "android") -> DataFrame:
+    """Views of one SDK version on one platform with their app and currency type (stream-static joins)."""
     apps = bounded_broadcast(
         app_partners.where(F.col("app_platform") == platform).select(
             "app_id", "app_name", "partner_id", "partner_name"
@@ -309,15 +314,19 @@ def currency_view_updates(views: DataFrame, app_partners: DataFrame, currencies:
         views.where(F.col("library_version") == sdk_version)
         .join(apps, "app_id")
         .join(cur, "currency_id")
-        .groupBy(*CURRENCY_KEYS)
-        .agg(F.count("udid").alias("views"))
+        .select(*CURRENCY_KEYS, "udid")
     )
 
 
+def currency_view_totals(rows: DataFrame) -> DataFrame:
+    """Views with a device per partition day, app and currency type."""
+    return rows.groupBy(*CURRENCY_KEYS).agg(F.count("udid").alias("views"))
+
+
 def run_currency_views(spark, source, schema, app_partners, currencies, out, once=True, files_per_batch=None,
                        compact_every=COMPACT_EVERY):
-    u = currency_view_updates(stream_of(spark, source, schema, files_per_batch), app_partners, currencies)
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, CURRENCY_KEYS, compact_every))
+    rows = sdk_app_views(stream_of(spark, source, schema, files_per_batch), app_partners, currencies)
+    writer = rows.writeStream.foreachBatch(changelog_writer(out, CURRENCY_KEYS, currency_view_totals, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 
@@ -326,7 +335,7 @@ def currency_views_result(spark: SparkSession, out: str) -> DataFrame:
     for k in CURRENCY_KEYS[1:]:
         schema = schema.add(k, "string")
     schema = schema.add("views", "long")
-    return latest_groups(spark, out, CURRENCY_KEYS, schema)
+    return running_totals(spark, out, CURRENCY_KEYS, schema)
 
 
 def stream_currency_views(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +352,8 @@ def stream_currency_views(spark: SparkSession, root: str) -> DataFrame:
 ACCEPT_KEYS = ("etl_date", "offer_id")
 
 
-def acceptance_updates(decisions: DataFrame) -> DataFrame:
+def acceptance_totals(decisions: DataFrame) -> DataFrame:
+    """Logged 'true' and 'false' decisions with a request id per load day and offer."""
     is_true = F.col("accepted") == "true"
     is_false = F.col("accepted") == "false"
     has_id = F.col("avi").isNotNull()
@@ -354,15 +364,15 @@ def acceptance_updates(decisions: DataFrame) -> DataFrame:
 
 
 def run_acceptance(spark, source, schema, out, once=True, files_per_batch=None, compact_every=COMPACT_EVERY):
-    u = acceptance_updates(stream_of(spark, source, schema, files_per_batch))
-    writer = u.writeStream.outputMode("update").foreachBatch(changelog_writer(out, ACCEPT_KEYS, compact_every))
+    rows = stream_of(spark, source, schema, files_per_batch).select(*ACCEPT_KEYS, "avi", "accepted")
+    writer = rows.writeStream.foreachBatch(changelog_writer(out, ACCEPT_KEYS, acceptance_totals, compact_every))
     return _run(writer, f"{out}/checkpoint", once)
 
 
 def acceptance_result(spark: SparkSession, out: str) -> DataFrame:
     schema = StructType().add("etl_date", "string").add("offer_id", "string").add(
         "accepted_requests", "long").add("rejected_requests", "long")
-    g = latest_groups(spark, out, ACCEPT_KEYS, schema)
+    g = running_totals(spark, out, ACCEPT_KEYS, schema)
     total = F.col("accepted_requests") + F.col("rejected_requests")
     return g.withColumn("accepted_ratio", F.try_divide(F.col("accepted_requests").cast("double"), total))
 

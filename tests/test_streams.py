@@ -120,3 +120,26 @@ def test_compacted_changelog_matches_full_log(spark, scratch):
         ("2026-03-11", "o1", 1, 0, 1.0),
         ("2026-03-12", "o3", 0, 1, 0.0),
     ]
+
+
+def test_offer_yield_keeps_very_late_rows(spark, scratch):
+    vsrc, asrc, out = (os.path.join(scratch, n) for n in ("v", "a", "out"))
+    # made-up events: the second batch brings a view and an action 20 days older than the first
+    v1 = {"ad_view_id": "r1", "udid": "u1", "offer_id": "o1", "source": "tj_games", "time": T0}
+    old_time = T0 - dt.timedelta(days=20)
+    act = {"ad_view_id": "r1", "udid": "u1", "offer_id": "o1", "advertiser_amount": None, "time": T0}
+    old_act = dict(act, advertiser_amount=-100, time=old_time)
+    vschema = views(spark, [v1]).schema
+    aschema = table(spark, "ad_actions", [act]).schema
+    land(views(spark, [v1]), vsrc, "b1")
+    land(table(spark, "ad_actions", [act]), asrc, "b1")
+    args = (spark, os.path.join(vsrc, "*"), vschema, os.path.join(asrc, "*"), aschema, out)
+    streams.run_offer_yield(*args)
+    land(views(spark, [dict(v1, time=old_time)]), vsrc, "b2")
+    land(table(spark, "ad_actions", [old_act]), asrc, "b2")
+    streams.run_offer_yield(*args)
+    got = sorted(tuple(r) for r in streams.offer_yield_result(spark, out).collect())
+    assert got == [
+        (old_time.date(), "o1", 1, 1, 1.0),
+        (T0.date(), "o1", 1, 1, 0.0),
+    ]
