@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.jobs import loading
 from adpulse.sinks.partitions import partition_counts, replace_partition
 from adpulse.sinks.text import read_delimited, to_lines, write_delimited
 from adpulse.sources.logs import (
@@ -73,6 +74,18 @@ def test_request_log_reads_only_chosen_days(spark, scratch):
     assert read_request_log(spark, root).count() == 2
 
 
+def test_loader_returns_the_stored_table(spark, scratch):
+    root, out = os.path.join(scratch, "requests"), os.path.join(scratch, "columnar")
+    row = ["t1", "", "7", "u1"] + [""] * 16
+    _write_gz(os.path.join(root, "d=2026-03-10", "b=7", "part.gz"), [CTRL_A.join(row), CTRL_A.join(row)])
+    _write_gz(os.path.join(root, "d=2026-03-11", "b=7", "part.gz"), [CTRL_A.join(["t2"] + row[1:])])
+    parsed = read_request_log(spark, root)
+    got = loading.load_request_log(spark, root, columnar_out=out)
+    assert got.dtypes == parsed.dtypes
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, parsed.collect()))
+    assert sorted(n for n in os.listdir(out) if n.startswith("day=")) == ["day=2026-03-10", "day=2026-03-11"]
+
+
 def test_both_decision_layouts_and_cut_lines(spark, scratch):
     values = [f"v{i}" for i in range(len(DECISION_RAW_FIELDS))]
     raw_root, wh_root = os.path.join(scratch, "raw"), os.path.join(scratch, "wh")
