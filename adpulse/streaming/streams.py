@@ -34,7 +34,6 @@ from adpulse.functions.columns import (
     currency_type,
     spend,
     utc_date,
-    utc_instant,
 )
 from adpulse.operators.sizing import bounded_broadcast
 from adpulse.sinks.workspace import run_folder
@@ -42,10 +41,6 @@ from adpulse.sources.tables import read_table, table_path
 
 VIEW_KEYS = ("ad_view_id", "udid", "offer_id", "time")
 
-# Rows arrive up to 3 calendar days after their event day, i.e. under 4 days
-# after their event time.
-LATENESS = "4 days"
-
 
 def stream_of(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     r = spark.readStream.schema(schema)
@@ -137,22 +132,6 @@ def running_totals(spark: SparkSession, out: str, keys: Sequence[str], schema: S
 REPEAT_ARRIVAL_DAYS = 3
 
 
-def dedup_views(views: DataFrame) -> DataFrame:
-    """Stateful streaming dedup of repeated deliveries (same request, device, offer and time).
-
-    Bounded state (keys of the last LATENESS of event time); it assumes batches
-    arrive roughly in time order, since rows older than the watermark are dropped.
-    `run_views_dedup` uses the order-free sink below instead.
-    """
-    ts_type = views.schema["time"].dataType.typeName()
-    return (
-        views.withColumn("event_time", utc_instant("time", ts_type))
-        .withWatermark("event_time", LATENESS)
-        .dropDuplicates([*VIEW_KEYS, "event_time"])
-        .drop("event_time")
-    )
-
-
 def _null_safe_keys(left: DataFrame, right: DataFrame) -> F.Column:
     cond = None
     for k in VIEW_KEYS:
