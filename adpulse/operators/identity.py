@@ -59,10 +59,9 @@ def connected_devices(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    def hot_keys(df: DataFrame, key: str, name: str) -> DataFrame | None:
+    def hot_keys(df: DataFrame, key: str, name: str) -> DataFrame:
         counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-        hot = stored(counts.where(F.col("rows") > hot_degree).select(key), name)
-        return None if hot.isEmpty() else hot
+        return stored(counts.where(F.col("rows") > hot_degree).select(key), name)
 
     edges = stored(device_edges(actions), "edges")
     hot_pids = hot_keys(edges, "pid", "hot_ids")
@@ -107,8 +106,7 @@ def identity_clusters(actions: DataFrame, hot_degree: int = HOT_DEGREE, work: st
     sizes.where(F.col("cluster_size") > hot_degree).select("label").write.mode("overwrite").parquet(
         f"{work}/big_clusters"
     )
-    big = spark.read.parquet(f"{work}/big_clusters")
-    with_size = lookup_join(labels, sizes, "label", None if big.isEmpty() else big)
+    with_size = lookup_join(labels, sizes, "label", spark.read.parquet(f"{work}/big_clusters"))
     return with_size.select("udid", F.col("label").alias("cluster_id"), "cluster_size")
 
 

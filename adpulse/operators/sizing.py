@@ -32,13 +32,13 @@ def lookup_join(big: DataFrame, small: DataFrame, key: str, hot_keys: DataFrame
     already stored) are joined map-side against the broadcast hot part of
     `small`; the other rows take an ordinary shuffle join. Only the hot key set
     is measured: with one row per key, the hot part of small is no larger, so
-    small itself is not computed for the check. With no hot keys, or more than
-    `max_hot` of them, it is a plain join.
+    small itself is not computed for the check. With no hot keys (None or an
+    empty set), or more than `max_hot` of them, it is a plain join.
     """
     if hot_keys is None:
         return big.join(small, key)
     hot = hot_keys.select(key).distinct()
-    if hot.limit(max_hot + 1).count() > max_hot:
+    if not 0 < hot.limit(max_hot + 1).count() <= max_hot:
         return big.join(small, key)
     hot = F.broadcast(hot)
     small_hot = F.broadcast(small.join(hot, key, "left_semi"))
