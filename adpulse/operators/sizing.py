@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound_by: DataFrame | None = None, per_row: int = 1) -> DataFrame:
     """Broadcast hint for `df` if it holds at most `max_rows` rows, else `df` unchanged.
 
     The check reads at most max_rows + 1 rows, so it stays cheap whatever the size.
+    When `df` is derived from facts but has at most `per_row` rows for each row
+    of a small table `bound_by` (e.g. one day's apps, bounded by the app
+    table), that table is counted instead, so the facts are not read for the check.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    limit = max_rows // per_row
+    counted = df if bound_by is None else bound_by
+    if counted.limit(limit + 1).count() <= limit:
         return F.broadcast(df)
     return df
 

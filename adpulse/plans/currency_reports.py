@@ -81,7 +81,7 @@ def affected_app_users(ad_views, app_partners, currencies, day="2026-03-10") ->
     apps = affected_apps(ad_views, app_partners, currencies, day).select(*APP_COLUMNS).distinct()
     users = (
         ad_views.where(F.col("day") == _day(day))
-        .join(bounded_broadcast(apps.select("app_id")), "app_id", "left_semi")
+        .join(bounded_broadcast(apps.select("app_id"), bound_by=app_partners), "app_id", "left_semi")
         .groupBy("app_id")
         .agg(F.count_distinct("udid").alias("users"))
     )
@@ -116,8 +116,11 @@ def _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, da
     b = affected_apps(ad_views, app_partners, currencies, day).select(
         F.col("app_id").alias("publisher_app_id"), "app_name", "partner_name", "currency_type"
     )
-    # at most two rows per app (one per currency type): a bounded fan-out
-    return ad_actions.where(F.col("day") == _day(day)).join(bounded_broadcast(b), "publisher_app_id")
+    # at most two rows per app row (one per currency type): a bounded fan-out, and a
+    # broadcast whose size follows from the app table
+    return ad_actions.where(F.col("day") == _day(day)).join(
+        bounded_broadcast(b, bound_by=app_partners, per_row=2), "publisher_app_id"
+    )
 
 
 def id_length_by_app(ad_actions, ad_views, app_partners, currencies, day="2026-03-10") -> DataFrame:

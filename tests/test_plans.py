@@ -33,3 +33,19 @@ def test_day_filter_is_pushed_to_the_scan(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     p = plan(reports.id_length_profile(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<publisher_user_id:string,day:date>" in p
+
+
+def test_broadcast_bound_by_a_small_table(spark):
+    from adpulse.operators.sizing import bounded_broadcast
+
+    facts = spark.range(1000).selectExpr("id % 10 AS k", "id AS v")
+    keys = facts.select("k").distinct()
+    dim = spark.range(10).selectExpr("id AS k")
+    small = plan(facts.join(bounded_broadcast(keys, max_rows=20, bound_by=dim, per_row=2), "k"))
+    assert "BroadcastExchange" in small
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = plan(facts.join(bounded_broadcast(keys, max_rows=20, bound_by=dim, per_row=3), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastExchange" not in large
