@@ -155,8 +155,9 @@ def new_views_writer(table: str, schema: StructType):
         spark = batch.sparkSession
         ts_type = batch.schema["time"].dataType.typeName()
         rows = batch.dropDuplicates(list(VIEW_KEYS))
+        # the day window of the batch: a scan of its time column, no shuffle
         ev_day = utc_date("time", ts_type)
-        lo, hi, null_times = rows.agg(
+        lo, hi, null_times = batch.agg(
             F.min(ev_day), F.max(ev_day), F.count_if(F.col("time").isNull())
         ).first()
         try:
