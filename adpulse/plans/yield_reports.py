@@ -8,7 +8,7 @@ decisions logged as accepted ('true').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.columns import ratio, spend
@@ -127,9 +127,12 @@ def offer_funnel_by_day(ad_views, ad_actions) -> DataFrame:
 
 
 def top_offers_by_spend(ad_actions, top: int = 10) -> DataFrame:
-    """Per publisher app, the offers ranked within the top `top` by spend (ties kept)."""
-    from pyspark.sql import Window
+    """Per publisher app, the offers ranked within the top `top` by spend (ties kept).
 
+    Spend is summed per (app, offer) first, so the window sees one row per offer
+    of an app, and Spark limits each app's rows to the top before the window's
+    shuffle.
+    """
     g = (
         ad_actions.where(F.col("publisher_app_id").isNotNull())
         .groupBy("publisher_app_id", "offer_id")
