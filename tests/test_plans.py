@@ -49,3 +49,18 @@ def test_broadcast_bound_by_a_small_table(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in large
+
+
+def test_lookup_join_gives_the_plain_join_on_every_path(spark):
+    from adpulse.operators.sizing import lookup_join
+
+    big = spark.createDataFrame(
+        [("a", 1), ("a", 2), ("a", 3), ("b", 4), (None, 5), ("c", 6), ("z", 7)], "k string, v int"
+    )
+    small = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C"), (None, "N")], "k string, name string")
+    want = sorted(map(tuple, big.join(small, "k").collect()))
+    hot = spark.createDataFrame([("a",), ("z",)], "k string")
+    empty = spark.createDataFrame([], "k string")
+    for hot_keys, max_hot in ((None, 10), (hot, 10), (hot, 1), (empty, 10)):
+        got = lookup_join(big, small, "k", hot_keys, max_hot=max_hot)
+        assert sorted(map(tuple, got.select("k", "v", "name").collect())) == want
