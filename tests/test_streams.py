@@ -143,3 +143,17 @@ def test_offer_yield_keeps_very_late_rows(spark, scratch):
         (old_time.date(), "o1", 1, 1, 1.0),
         (T0.date(), "o1", 1, 1, 0.0),
     ]
+
+
+def test_replayed_batches_count_once(spark, scratch):
+    out = os.path.join(scratch, "out")
+    rows = [{"etl_date": "2026-03-10", "avi": "r1", "offer_id": "o1", "accepted": "true"},
+            {"etl_date": "2026-03-10", "avi": "r2", "offer_id": "o1", "accepted": "false"}]
+    b0 = table(spark, "targeting_decisions", rows)
+    b1 = table(spark, "targeting_decisions", rows[:1])
+    write = streams.changelog_writer(out, streams.ACCEPT_KEYS, streams.acceptance_totals, compact_every=2)
+    # a batch is rerun with the same id after a failure, before and after the snapshot it triggers
+    for batch_id, batch in ((0, b0), (0, b0), (1, b1), (1, b1), (2, b1), (1, b1), (2, b1)):
+        write(batch, batch_id)
+    got = [tuple(r) for r in streams.acceptance_result(spark, out).collect()]
+    assert got == [("2026-03-10", "o1", 3, 1, 0.75)]
