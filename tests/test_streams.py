@@ -157,3 +157,13 @@ def test_replayed_batches_count_once(spark, scratch):
         write(batch, batch_id)
     got = [tuple(r) for r in streams.acceptance_result(spark, out).collect()]
     assert got == [("2026-03-10", "o1", 3, 1, 0.75)]
+
+
+def test_stream_without_batches_gives_no_rows(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    schema = table(spark, "targeting_decisions", [{"etl_date": "2026-03-10", "accepted": "true"}]).schema
+    streams.run_acceptance(spark, os.path.join(src, "*"), schema, out)
+    got = streams.acceptance_result(spark, out)
+    assert got.columns == ["etl_date", "offer_id", "accepted_requests", "rejected_requests", "accepted_ratio"]
+    assert got.count() == 0
