@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup
+from adpulse.llm import exact_dedup, packing, sharding, source_mixing, token_files
+from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
 
@@ -14,3 +15,28 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     marked = exact_dedup.mark_duplicates(docs, keep="largest")
     return marked.select(F.col("row.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its size in words, its source's size and target, and the words that the mix takes of it."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    mixed = source_mixing.mix(docs, weights=(5, 2, 1), share=1.5, max_repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its place in one of 24 shards of near equal bytes; equal texts share a shard."""
+    placed = sharding.shard_documents(read_table(spark, root, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Per token piece: the sequence of at most 4096 tokens that holds it, and its place there."""
+    return packing.pack_documents(read_table(spark, root, "documents"), capacity=4096, end_id=1)
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the ids of all documents to a token file and returns each document's place and checksum as read back."""
+    path = run_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, root, "documents"), path, end_id=2)
+    return token_files.read_documents(spark, path)
