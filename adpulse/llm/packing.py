@@ -146,7 +146,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     length, first, sequence, offset = places(plan_sequences(counts, capacity))
     shift = 40  # a length has fewer than 2**40 pieces
     keys = (length << shift) + first
-    ranked = numbered(pieces.withColumn("_slice", hash_slice(F.col("order_key"))), ["length"], "_slice", ["order_key"], "_rank").drop("_slice")
+    sliced = pieces.withColumn("_slice", hash_slice(F.col("order_key")))
+    ranked = numbered(sliced, ["length"], "_slice", ["order_key"], "_rank").select(*pieces.columns, "_rank")
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
