@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, packing, sharding, source_mixing, token_files
+from adpulse.llm import exact_dedup, language_id, packing, repetition, sharding, source_mixing, token_files
 from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
@@ -40,3 +40,16 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     token_files.write_tokens(read_table(spark, root, "documents"), path, end_id=2)
     return token_files.read_documents(spark, path)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its language predicted from its text alone; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(~language_id.held_out("doc_id")))
+    found = language_id.identify(docs.select("doc_id", "text"), model)
+    return found.select("row.doc_id", "lang_pred", "score").withColumn("held_out", language_id.held_out("doc_id"))
+
+
+def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, symbols, repeated lines and repeated passages, and whether it passes the repetition rules."""
+    return repetition.judge(read_table(spark, root, "documents").select("doc_id", "text")).select("row.doc_id", "measures.*", "base_failed", "kept")

@@ -38,12 +38,18 @@ class Block(NamedTuple):
     starts: np.ndarray
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Blocks of consecutive rows; a null text counts as empty."""
+def text_blocks(batches: Iterator[pa.RecordBatch], *path: str, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Blocks of consecutive rows; a null text counts as empty.
+
+    `path` names the column of texts, by default "text", or the column and field where it is part of a struct.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        texts = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+        texts = batch.column(path[0] if path else "text")
+        for field in path[1:]:
+            texts = pc.struct_field(texts, field)
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         texts = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
         starts = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)
@@ -67,6 +73,22 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs(~BLANK[data])
 
 
+def cut(data: np.ndarray, in_word: np.ndarray, starts: np.ndarray, breaks: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts of a block, one after another, and the number of words before each text.
+
+    `in_word` tells for each byte value whether it belongs to a word; a word also begins at each position of `breaks`.
+    """
+    inside = in_word[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    if breaks is not None:
+        first[breaks] = True
+    letters = data[inside]
+    begins = np.append(np.flatnonzero(first[inside]), len(letters)).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(letters)])
+    return words, np.concatenate(([0], np.cumsum(first)))[starts]
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = h ^ (h >> np.uint64(31))
