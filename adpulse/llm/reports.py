@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, language_id, packing, repetition, sharding, source_mixing, token_files
+from adpulse.llm import exact_dedup, language_id, near_dedup, packing, repetition, sharding, source_mixing, token_files
 from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, symbols, repeated lines and repeated passages, and whether it passes the repetition rules."""
     return repetition.judge(read_table(spark, root, "documents").select("doc_id", "text")).select("row.doc_id", "measures.*", "base_failed", "kept")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its group of documents with at least 85 % of their 3-word shingles in common."""
+    return near_dedup.mark_near_duplicates(read_table(spark, root, "documents"), width=3, percent=85)

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+# A text's number in its block fits in 16 bits.
+BLOCK_TEXTS = 1 << 16
 
 # The blanks that separate words: space and \t \n \v \f \r.
 BLANK = np.zeros(256, dtype=bool)
@@ -56,6 +58,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], *path: str, block_bytes: int
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(starts, starts[first] + block_bytes, side="right")) - 1)
+            last = min(last, first + BLOCK_TEXTS)
             yield Block(batch.slice(first, last - first), data[starts[first]:starts[last]], starts[first:last + 1] - starts[first])
             first = last
 
