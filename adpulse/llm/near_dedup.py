@@ -7,8 +7,8 @@ share a key are candidates, and candidates are linked if their full sets are
 similar enough.
 
 Equal sets are one node, however many documents have them. In each round every
-node is compared with one leader of each of its buckets, unless links already
-connect the two, and another leader is drawn for the next round; the rounds end when one finds no
+node is compared with a few leaders of each of its buckets, unless links already
+connect the two; the next round draws other leaders, and the rounds end when one finds no
 new link. So the comparisons grow with the nodes, not with the pairs, of a bucket.
 """
 
@@ -28,6 +28,7 @@ from adpulse.sinks.workspace import materialized, run_folder
 
 GROUPS = 10
 HASHES_A_GROUP = 4
+LEADERS = 6
 _SALTS = np.random.default_rng(2718).integers(1, 1 << 62, 2 * GROUPS * HASHES_A_GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -127,13 +128,15 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
 
     parts = spark.createDataFrame([], "node long, component long")
     rounds, found = 0, True
-    while found or rounds < 3:
+    while found or rounds < 2:
         labelled = materialized(
             shared.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part")), f"{folder}/{rounds}-parts")
-        # The first leader of a bucket is its smallest node, so that similar documents meet the same few leaders.
-        leader = F.struct(F.col("node") if rounds == 0 else F.xxhash64("node", "key", F.lit(rounds)), F.col("node").alias("b"), F.col("part").alias("b_part"))
-        leaders = labelled.groupBy("key").agg(F.min(leader).alias("leader")).select("key", "leader.b", "leader.b_part")
-        pairs = labelled.join(leaders, "key").where("part != b_part").select(F.col("node").alias("a"), "b").distinct()
+        # An order of leaders holds for all buckets, so a node meets the same few leaders in all of its buckets.
+        orders = range(rounds * LEADERS, rounds * LEADERS + (LEADERS if rounds else 1))
+        leader = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.col("node").alias("b"), F.col("part").alias("b_part"))) for i in orders]
+        leaders = labelled.groupBy("key").agg(F.array_distinct(F.array(*leader)).alias("leaders"))
+        pairs = labelled.join(leaders, "key").select(F.col("node").alias("a"), "part", F.explode("leaders").alias("leader"))
+        pairs = pairs.where("part != leader.b_part").select("a", "leader.b").distinct()
         new = materialized(similar(pairs, sets, percent), f"{folder}/{rounds}-links")
         found = not new.isEmpty()
         if found:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, language_id, near_dedup, packing, repetition, sharding, source_mixing, token_files
+from adpulse.llm import exact_dedup, language_id, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files
 from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
@@ -58,3 +58,9 @@ def repetition_rules(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its group of documents with at least 85 % of their 3-word shingles in common."""
     return near_dedup.mark_near_duplicates(read_table(spark, root, "documents"), width=3, percent=85)
+
+
+def shared_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the bytes of passages that documents with a smaller doc_id also have, and a digest of the rest."""
+    found = shared_passages.remove_shared_passages(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
