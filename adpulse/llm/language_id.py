@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.text_blocks import ASCII_LOWER, cut, sums_by_run, text_blocks
+from adpulse.llm.text_blocks import ASCII_LOWER, Block, cut, sums_by_run, text_blocks
 from adpulse.operators.sizing import bounded_broadcast
 
 UNDETERMINED = "und"
@@ -143,6 +143,24 @@ def fit(docs: DataFrame, texts: int = 5000, vocabulary: int = 50_000, max_langua
     )
 
 
+def languages_of(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's language in the model, or the number of languages if it has none, and the score."""
+    none = len(model.languages)
+    pred, score = np.full(len(block.starts) - 1, none), np.zeros(len(block.starts) - 1)
+    words, before = cut(ASCII_LOWER[block.data], IN_WORD, block.starts)
+    if len(words) and none:
+        scorer = model.scorer
+        found = scorer(words)
+        counts = np.diff(before)
+        with_letters = sums_by_run(scorer.letters[found], counts)
+        some = with_letters > 0
+        best = sums_by_run(scorer.scores[found], counts).argmax(axis=1)
+        share = sums_by_run(scorer.shares[found], counts)[np.arange(len(best)), best]
+        pred[some] = best[some]
+        score[some] = np.clip(share[some] / with_letters[some], 0, 1)
+    return pred, score
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every row of `docs` by its whole `text`.
 
@@ -155,18 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for block in text_blocks(batches, "row", "text"):
-            words, before = cut(ASCII_LOWER[block.data], IN_WORD, block.starts)
-            pred, score = np.full(len(block.starts) - 1, len(names) - 1), np.zeros(len(block.starts) - 1)
-            if len(words) and len(names) > 1:
-                scorer = shared.value.scorer
-                found = scorer(words)
-                counts = np.diff(before)
-                with_letters = sums_by_run(scorer.letters[found], counts)
-                some = with_letters > 0
-                best = sums_by_run(scorer.scores[found], counts).argmax(axis=1)
-                share = sums_by_run(scorer.shares[found], counts)[np.arange(len(best)), best]
-                pred[some] = best[some]
-                score[some] = np.clip(share[some] / with_letters[some], 0, 1)
+            pred, score = languages_of(block, shared.value)
             yield pa.RecordBatch.from_arrays([block.rows.column("row"), pa.array(names[pred], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, language_id, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files
+from adpulse.llm import exact_dedup, language_id, language_model, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files
 from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
@@ -64,3 +64,10 @@ def shared_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the bytes of passages that documents with a smaller doc_id also have, and a digest of the rest."""
     found = shared_passages.remove_shared_passages(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the log10 probability of its text; a seventh of the documents is held out from learning."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = language_id.held_out("doc_id", folds=7)
+    return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
