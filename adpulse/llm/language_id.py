@@ -22,7 +22,7 @@ from adpulse.operators.sizing import bounded_broadcast
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 # Words are runs of ASCII letters and of any characters beyond ASCII.
 IN_WORD = np.arange(256) >= 128
 IN_WORD[ord("a"):ord("z") + 1] = True

@@ -28,7 +28,7 @@ from adpulse.sinks.workspace import materialized, run_folder
 # A bucket's codes have so many bits more than its known words need, so that few words share a code.
 SPARE_BITS = 5
 GATES = 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 PRIOR = 0.1
 END_OF_TEXT = np.uint64(0x5AFE5AFE5AFE5AFE)
 NO_ID = -(2**63)

@@ -29,7 +29,10 @@ from adpulse.sinks.workspace import materialized, run_folder
 LENGTH = 50
 GRAM = 20
 REACH = LENGTH - GRAM + 1
-BUCKET_BYTES = 24 << 20
+BLOCK_BYTES = 1 << 20
+# Bytes of the corpus for each bucket of names and of surroundings, which bounds the memory of a task.
+NAME_BUCKET_BYTES = 24 << 20
+PASSAGE_BUCKET_BYTES = 6 << 20
 _PLACE = np.uint64((1 << 30) - 1)
 _TOP = np.uint64(2**64 - 1)
 
@@ -79,7 +82,7 @@ def shared_names(rows: DataFrame, buckets: int) -> DataFrame:
     """(row_key, names) of texts with anchors whose name also occurs in another text."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             names, first, _ = anchors(block)
             order, parts = dealt((names % np.uint64(buckets)).astype(np.int64), buckets)
             keys = block.rows.column("row_key").to_numpy()[per_row(block, first)][order]
@@ -123,7 +126,7 @@ def repeated_starts(rows: DataFrame, buckets: int) -> DataFrame:
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             names, first, last = anchors(block)
             owner = per_row(block, first)
             known = [np.frombuffer(b"".join(x.as_py()), "u8") for x in block.rows.column("names")]
@@ -179,11 +182,11 @@ def remove_shared_passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), row_key(F.col("doc_id")).alias("row_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id_rank"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    names = materialized(shared_names(rows, buckets), f"{folder}/names")
+    names = materialized(shared_names(rows, max(parts, total // NAME_BUCKET_BYTES)), f"{folder}/names")
     with_names = rows.join(names.groupBy("row_key").agg(F.collect_list("names").alias("names")), "row_key")
-    starts = materialized(repeated_starts(with_names, buckets), f"{folder}/starts")
+    starts = materialized(repeated_starts(with_names, max(parts, total // PASSAGE_BUCKET_BYTES)), f"{folder}/starts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
