@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from adpulse.plans import acceptance_reports as acc
 from adpulse.plans import yield_reports as yld
 from adpulse.sinks.partitions import partition_path, replace_partition, stored_rows
-from adpulse.sinks.workspace import run_folder
+from adpulse.sinks.workspace import shared_dir
 from adpulse.sources.tables import Tables
 
 DEFAULT_DAY = "2026-03-10"
@@ -29,6 +29,11 @@ def _date(day) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
 
 
+def daily_folder(spark: SparkSession, job: str) -> str:
+    """The job's own folder, the same in every run, so that a rerun finds and replaces its day."""
+    return f"{shared_dir(spark)}/adpulse/daily/{job}"
+
+
 def store_day_outputs(
     spark: SparkSession,
     reports: dict[str, Callable[[], DataFrame]],
@@ -67,7 +72,7 @@ def daily_v1_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: st
         "v1_accept_overall": lambda: acc.v1_accept_overall(req, dec, offers),
         "v1_accept_by_offer": lambda: acc.v1_accept_by_offer(dec, offers),
     }
-    return store_day_outputs(spark, reports, [req, dec], out or run_folder(spark, "daily_v1_accept"), d)
+    return store_day_outputs(spark, reports, [req, dec], out or daily_folder(spark, "daily_v1_accept"), d)
 
 
 def daily_v1_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
@@ -81,7 +86,7 @@ def daily_v1_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str
         "v1_yield_overall": lambda: yld.v1_yield_overall(dec, offers, views, actions),
         "v1_yield_by_offer": lambda: yld.v1_yield_by_offer(dec, offers, views, actions),
     }
-    return store_day_outputs(spark, reports, [dec], out or run_folder(spark, "daily_v1_yield"), d)
+    return store_day_outputs(spark, reports, [dec], out or daily_folder(spark, "daily_v1_yield"), d)
 
 
 def daily_v2_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
@@ -93,7 +98,7 @@ def daily_v2_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: st
         "v2_accept_overall": lambda: acc.v2_accept_overall(dec, offers),
         "v2_accept_by_offer": lambda: acc.v2_accept_by_offer(dec, offers),
     }
-    return store_day_outputs(spark, reports, [dec], out or run_folder(spark, "daily_v2_accept"), d)
+    return store_day_outputs(spark, reports, [dec], out or daily_folder(spark, "daily_v2_accept"), d)
 
 
 def daily_v2_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
@@ -107,4 +112,4 @@ def daily_v2_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str
         "v2_yield_overall": lambda: yld.v2_yield_overall(dec, offers, views, actions),
         "v2_yield_by_offer": lambda: yld.v2_yield_by_offer(dec, offers, views, actions),
     }
-    return store_day_outputs(spark, reports, [dec], out or run_folder(spark, "daily_v2_yield"), d)
+    return store_day_outputs(spark, reports, [dec], out or daily_folder(spark, "daily_v2_yield"), d)

@@ -17,6 +17,8 @@ rows are joined map-side against a broadcast of their (bounded) set instead.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,6 @@ from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
 HOT_DEGREE = 100_000
-MAX_ROUNDS = 100
 
 
 def device_edges(actions: DataFrame) -> DataFrame:
@@ -42,7 +43,6 @@ def device_edges(actions: DataFrame) -> DataFrame:
 def connected_devices(
     actions: DataFrame,
     hot_degree: int = HOT_DEGREE,
-    max_rounds: int = MAX_ROUNDS,
     work: str | None = None,
 ) -> DataFrame:
     """(udid, label): label = smallest udid of the device's component.
@@ -70,19 +70,22 @@ def connected_devices(
         actions.where(F.col("udid").isNotNull()).select("udid").distinct().withColumn("label", F.col("udid")),
         "labels/round=0",
     )
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         per_pid = lookup_join(edges, labels, "udid", hot_devices).groupBy("pid").agg(F.min("label").alias("plabel"))
         offered = (
             lookup_join(edges, per_pid, "pid", hot_pids)
             .groupBy("udid")
             .agg(F.min("plabel").alias("offer"))
         )
-        step = labels.join(offered, "udid", "left").select(
-            "udid", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
+        step = stored(
+            labels.join(offered, "udid", "left").select(
+                "udid", F.col("label").alias("before"), F.least("label", F.coalesce("offer", "label")).alias("label")
+            ),
+            f"steps/round={r}",
         )
         # every label is some device's own id, so each row finds its label's label
         parent = step.select(F.col("udid").alias("label"), F.col("label").alias("grand"))
-        big_labels = hot_keys(labels, "label", f"hot_labels/round={r}")
+        big_labels = hot_keys(step, "label", f"hot_labels/round={r}")
         jumped = stored(
             lookup_join(step, parent, "label", big_labels).select(
                 "udid",
@@ -94,7 +97,6 @@ def connected_devices(
         labels = jumped.select("udid", "label")
         if jumped.where(F.col("changed")).isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def identity_clusters(actions: DataFrame, hot_degree: int = HOT_DEGREE, work: str | None = None) -> DataFrame:

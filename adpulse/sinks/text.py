@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adpulse.sources.lines import fields_of, is_missing_path
+
 SCHEMA_DIR = "_schema"
 
 
@@ -57,9 +60,12 @@ def write_schema(spark: SparkSession, schema: StructType, path: str) -> None:
 
 
 def read_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema stored beside the data, or None if none was stored."""
     try:
         row = spark.read.text(f"{path}/{SCHEMA_DIR}").first()
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     return StructType.fromJson(json.loads(row[0])) if row else None
 
@@ -75,10 +81,11 @@ def read_delimited(
     The schema is, in order of preference, the one given, the one stored beside
     the data, or all strings named _c0, _c1, ...
     """
+    lines = spark.read.text(path)
     schema = schema or read_schema(spark, path)
-    r = spark.read.option("sep", sep).option("quote", "").option("header", "false").option(
-        "mode", "PERMISSIVE"
-    )
-    if schema is not None:
-        r = r.schema(schema)
-    return r.csv(path)
+    if schema is None:
+        first = lines.first()
+        return fields_of(lines, [f"_c{i}" for i in range(first[0].count(sep) + 1 if first else 0)], sep)
+    schema = spark.createDataFrame([], schema).schema
+    fields = fields_of(lines, schema.fieldNames(), sep)
+    return fields.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))

@@ -1,7 +1,7 @@
 """Readers for the raw text logs: Ctrl-A request and decision logs, '$' offer snapshots.
 
-The logs carry no quoting, so the CSV reader runs with quoting off: quotes and
-blanks are kept, an empty field is null, and a short line is padded with nulls.
+The logs carry no quoting, so lines are split by position: quotes and blanks
+are kept, an empty field is null, and a short line is padded with nulls.
 Fields are read by position under an explicit schema per layout, then renamed
 to the canonical names used by the reports.
 """
@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from adpulse.functions.columns import persona_ids
 from adpulse.operators.targeting import is_persona_only
+from adpulse.sources.lines import fields_of, is_missing_path
 
 CTRL_A = "\u0001"
 
@@ -50,18 +52,9 @@ def string_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
-def read_positional(spark: SparkSession, paths, names: Sequence[str], sep: str, base_path: str | None = None) -> DataFrame:
+def read_positional(spark: SparkSession, paths, names: Sequence[str], sep: str) -> DataFrame:
     """Read unquoted delimited text by position; gzip files are decompressed by extension."""
-    r = (
-        spark.read.schema(string_schema(names))
-        .option("sep", sep)
-        .option("quote", "")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-    )
-    if base_path:
-        r = r.option("basePath", base_path)
-    return r.csv(paths)
+    return fields_of(spark.read.text(paths), names, sep)
 
 
 def day_glob(root: str, days: Sequence[str] | None, day_key: str = "d") -> str:
@@ -75,9 +68,14 @@ def day_glob(root: str, days: Sequence[str] | None, day_key: str = "d") -> str:
 def read_request_log(spark: SparkSession, root: str, days: Sequence[str] | None = None) -> DataFrame:
     """Request lines of the chosen days from root/d=<day>/b=<bucket>/*.gz.
 
-    Only the chosen day folders are listed and read; `day` comes from the folder.
+    Only the chosen day folders are listed and read; `day` comes from the folder. Days without a folder have no rows.
     """
-    raw = read_positional(spark, day_glob(root, days) + "/b=*/*", REQUEST_FIELDS, CTRL_A)
+    try:
+        raw = read_positional(spark, day_glob(root, days) + "/b=*/*", REQUEST_FIELDS, CTRL_A)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], string_schema(REQUEST_FIELDS))
     folder_day = F.regexp_extract(F.col("_metadata.file_path"), r"/d=([^/]+)/", 1)
     day = F.when(folder_day.isin("", "__HIVE_DEFAULT_PARTITION__"), F.lit(None)).otherwise(folder_day)
     return raw.withColumn("day", day).select(*REQUEST_FIELDS)

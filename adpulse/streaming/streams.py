@@ -37,6 +37,7 @@ from adpulse.functions.columns import (
 )
 from adpulse.operators.sizing import bounded_broadcast
 from adpulse.sinks.workspace import run_folder
+from adpulse.sources.lines import is_missing_path
 from adpulse.sources.tables import read_table, table_path
 
 VIEW_KEYS = ("ad_view_id", "udid", "offer_id", "time")
@@ -97,7 +98,9 @@ def compact_changelog(spark: SparkSession, out: str, keys: Sequence[str], schema
 def _newest_mark(spark: SparkSession, out: str, before: int | None) -> int | None:
     try:
         marks = spark.read.parquet(f"{out}/marks")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
     if before is not None:
         marks = marks.where(F.col("through") < before)
@@ -114,7 +117,9 @@ def running_totals(spark: SparkSession, out: str, keys: Sequence[str], schema: S
     with_batch = StructType(list(schema.fields)).add("batch_id", "long")
     try:
         changes = spark.read.schema(with_batch).option("basePath", f"{out}/changes").parquet(f"{out}/changes")
-    except AnalysisException:  # the stream has not finished a batch yet
+    except AnalysisException as error:  # the stream has not finished a batch yet
+        if not is_missing_path(error):
+            raise
         changes = spark.createDataFrame([], with_batch)
     mark = _newest_mark(spark, out, through)
     if through is not None:
@@ -154,7 +159,9 @@ def new_views_writer(table: str, schema: StructType):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ts_type = batch.schema["time"].dataType.typeName()
-        rows = batch.dropDuplicates(list(VIEW_KEYS))
+        # Of several copies the smallest by all columns stays, so a replayed batch stores the same one on the same day.
+        copy = F.struct("day", *(c for c in batch.columns if c != "day"))
+        rows = batch.groupBy(*VIEW_KEYS).agg(F.min(copy).alias("copy")).select(*(F.col("copy")[c].alias(c) for c in batch.columns))
         # the day window of the batch: a scan of its time column, no shuffle
         ev_day = utc_date("time", ts_type)
         lo, hi, null_times = batch.agg(
@@ -162,7 +169,9 @@ def new_views_writer(table: str, schema: StructType):
         ).first()
         try:
             stored = spark.read.schema(stored_schema).parquet(table)
-        except AnalysisException:  # nothing stored yet
+        except AnalysisException as error:  # nothing stored yet
+            if not is_missing_path(error):
+                raise
             stored = None
         if stored is not None and (lo is not None or null_times):
             window = F.lit(False)
@@ -199,7 +208,9 @@ def stored_views(spark: SparkSession, out: str, schema: StructType) -> DataFrame
     stored_schema = StructType(schema.fields + [StructType().add("batch_id", "long").fields[0]])
     try:
         return spark.read.schema(stored_schema).parquet(f"{out}/views").select(*schema.fieldNames())
-    except AnalysisException:  # the stream has stored nothing
+    except AnalysisException as error:  # the stream has stored nothing
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
