@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.ranks import hash_slice, numbered
-from adpulse.llm.tokens import encoded_blocks, ids_crc32, tokenizer_file
+from adpulse.llm.tokens import Vocabulary, encoded_blocks, ids_crc32, tokenizer_file
 from adpulse.sinks.workspace import materialized, run_folder
 
 Pattern = tuple[tuple[int, ...], int]
@@ -167,10 +167,10 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer: str | N
 
     Returns doc_id, piece (from 0), start, length and ids_crc32. A null text has only the end id.
     """
-    path = tokenizer or tokenizer_file()
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer or tokenizer_file()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, starts in encoded_blocks(batches, path, end_id):
+        for rows, ids, starts in encoded_blocks(batches, vocabulary.value, end_id):
             sizes = np.diff(starts)
             n = -(-sizes // capacity)
             doc = np.repeat(np.arange(len(sizes)), n)

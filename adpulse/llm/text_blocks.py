@@ -51,16 +51,17 @@ def text_blocks(batches: Iterator[pa.RecordBatch], *path: str, block_bytes: int
         texts = batch.column(path[0] if path else "text")
         for field in path[1:]:
             texts = pc.struct_field(texts, field)
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        texts = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
-        starts = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)
-        first = 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+        first, before = 0, 0
         while first < len(texts):
-            last = max(first + 1, int(np.searchsorted(starts, starts[first] + block_bytes, side="right")) - 1)
+            last = max(first + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
             last = min(last, first + BLOCK_TEXTS)
-            yield Block(batch.slice(first, last - first), data[starts[first]:starts[last]], starts[first:last + 1] - starts[first])
-            first = last
+            part = pc.fill_null(texts.slice(first, last - first).cast(pa.large_string()), "")
+            blank = pa.scalar(" ", pa.large_string())
+            part = pc.binary_join_element_wise(part, pa.scalar("", pa.large_string()), blank)
+            data = np.frombuffer(part.buffers()[2], dtype=np.uint8)[:ends[last - 1] - before]
+            yield Block(batch.slice(first, last - first), data, np.concatenate(([0], ends[first:last] - before)))
+            first, before = last, int(ends[last - 1])
 
 
 def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.tokens import encoded_blocks, ids_crc32, tokenizer_file
+from adpulse.llm.tokens import Vocabulary, encoded_blocks, ids_crc32, tokenizer_file
 
 BLOCK = 256
 WIDTH_SHARE = 0.9
@@ -89,11 +89,11 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None
 
     A null text has only the end id; null doc_ids come first. Rows that share a doc_id are ordered by their text's hash.
     """
-    vocabulary = tokenizer or tokenizer_file()
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer or tokenizer_file()))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for i, (rows, ids, starts) in enumerate(encoded_blocks(batches, vocabulary, end_id)):
+        for i, (rows, ids, starts) in enumerate(encoded_blocks(batches, vocabulary.value, end_id)):
             doc_ids = pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.column("doc_id").type))
             counts = pa.array([np.diff(starts).astype(np.int64)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(

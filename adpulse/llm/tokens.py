@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from adpulse.llm.text_blocks import ASCII_LOWER, BLANK, Block, cut, ranges, text
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 # A worker forgets its words beyond this number, so its memory stays bounded.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 WORDS_A_CALL = 50
 
 
@@ -110,15 +111,20 @@ class WordEncoder:
         return self.ids[ranges(firsts, counts)], np.diff(np.concatenate(([0], np.cumsum(counts)))[before])
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, so that its words last from task to task."""
-    return WordEncoder(path)
+@dataclass
+class Vocabulary:
+    """A tokenizer file. Broadcast, it keeps a worker's encoder and its words from task to task, and only while a job needs them."""
 
+    path: str
 
-def encoded_blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.path)
+
+
+def encoded_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Blocks of rows with a `text`: the rows, all ids (end_id after each text), and where each text's ids start."""
-    encode = encoder(path)
+    encode = vocabulary.encoder
     for block in text_blocks(batches):
         ids, counts = encode(block)
         starts = np.concatenate(([0], np.cumsum(counts + 1)))

@@ -3,7 +3,7 @@ import os
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from adpulse.llm.tokens import encoded_blocks, tokenizer_file
+from adpulse.llm.tokens import Vocabulary, encoded_blocks, tokenizer_file
 from tests.llm.rows import ODD_TEXTS, prose
 
 # Made-up texts with marks, digits, special tokens, letters that change length in lower case, and rare blanks.
@@ -15,11 +15,12 @@ TRICKY = [
 
 def test_ids_equal_those_of_the_tokenizer():
     reference = Tokenizer.from_file(tokenizer_file())
+    vocabulary = Vocabulary(tokenizer_file())
     texts = TRICKY + ODD_TEXTS + [prose(i, 300, 5000).title() for i in range(40)]
     for given in ([t] for t in texts), [texts]:
         for some in given:
             batch = pa.RecordBatch.from_pydict({"text": pa.array(some, pa.string())})
-            found = [list(ids[a:b]) for _, ids, starts in encoded_blocks([batch], tokenizer_file(), 2) for a, b in zip(starts[:-1], starts[1:])]
+            found = [list(ids[a:b]) for _, ids, starts in encoded_blocks([batch], vocabulary, 2) for a, b in zip(starts[:-1], starts[1:])]
             assert found == [[*reference.encode(t or "", add_special_tokens=False).ids, 2] for t in some]
 
 
