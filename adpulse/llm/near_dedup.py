@@ -121,7 +121,7 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     keys = F.array(*(F.xxhash64(F.col("groups")[i], F.col("groups")[GROUPS + j], F.lit(i * GROUPS + j)) for i in range(GROUPS) for j in range(GROUPS)))
-    keyed = nodes.select("node", F.explode(keys).alias("key"))
+    keyed = nodes.select("node", "n_shingles", F.explode(keys).alias("key"))
     several = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     shared = materialized(keyed.join(several, "key"), f"{folder}/buckets")
     sets = materialized(node_sets(docs, nodes.join(shared.select("node").distinct(), "node"), width), f"{folder}/sets")
@@ -130,13 +130,15 @@ def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     rounds, found = 0, True
     while found or rounds < 2:
         labelled = materialized(
-            shared.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part")), f"{folder}/{rounds}-parts")
+            shared.join(parts, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("part")), f"{folder}/{rounds}-parts")
         # An order of leaders holds for all buckets, so a node meets the same few leaders in all of its buckets.
         orders = range(rounds * LEADERS, rounds * LEADERS + (LEADERS if rounds else 1))
-        leader = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.col("node").alias("b"), F.col("part").alias("b_part"))) for i in orders]
+        leader = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.col("node").alias("b"), F.col("part").alias("b_part"), F.col("n_shingles").alias("b_size"))) for i in orders]
         leaders = labelled.groupBy("key").agg(F.array_distinct(F.array(*leader)).alias("leaders"))
-        pairs = labelled.join(leaders, "key").select(F.col("node").alias("a"), "part", F.explode("leaders").alias("leader"))
-        pairs = pairs.where("part != leader.b_part").select("a", "leader.b").distinct()
+        pairs = labelled.join(leaders, "key").select(F.col("node").alias("a"), "part", "n_shingles", F.explode("leaders").alias("leader"))
+        # Sets whose sizes differ too much cannot be similar.
+        alike = 100 * F.least("n_shingles", "leader.b_size") >= percent * F.greatest("n_shingles", "leader.b_size")
+        pairs = pairs.where((F.col("part") != F.col("leader.b_part")) & alike).select("a", "leader.b").distinct()
         new = materialized(similar(pairs, sets, percent), f"{folder}/{rounds}-links")
         found = not new.isEmpty()
         if found:
@@ -156,7 +158,7 @@ def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     rows = materialized(sketches(docs, width), run_folder(spark, "sketches"))
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min(F.struct("print", "doc_id")).alias("sample"), F.any_value("groups").alias("groups"))
+        F.min("doc_id").alias("first_id"), F.min(F.struct("print", "doc_id")).alias("sample"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("groups").alias("groups"))
     nodes = materialized(nodes, run_folder(spark, "shingle-sets"))
     linked = linked_nodes(docs, nodes, width, percent)
     members = nodes.select("node", "first_id").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
