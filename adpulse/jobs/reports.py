@@ -171,34 +171,34 @@ def arm_lift_test(spark: SparkSession, root: str) -> DataFrame:
     return exp.arm_lift_test(arm_yield(spark, root))
 
 
-# SDK and currency investigations
-def currency_views(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-17") -> DataFrame:
+# SDK and currency investigations; `sdk` names another sdk_version or platform than the default
+def currency_views(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-17", **sdk: str) -> DataFrame:
     t = Tables(spark, root)
-    return cur.currency_views(t.ad_views, t.app_partners, t.currencies, first_day, last_day)
+    return cur.currency_views(t.ad_views, t.app_partners, t.currencies, first_day, last_day, **sdk)
 
 
-def non_managed_currency_views(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-17") -> DataFrame:
+def non_managed_currency_views(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-17", **sdk: str) -> DataFrame:
     t = Tables(spark, root)
-    return cur.non_managed_currency_views(t.ad_views, t.app_partners, t.currencies, first_day, last_day)
+    return cur.non_managed_currency_views(t.ad_views, t.app_partners, t.currencies, first_day, last_day, **sdk)
 
 
-def affected_app_users(spark: SparkSession, root: str, day: str = "2026-03-10") -> DataFrame:
+def affected_app_users(spark: SparkSession, root: str, day: str = "2026-03-10", **sdk: str) -> DataFrame:
     t = Tables(spark, root)
-    return cur.affected_app_users(t.ad_views, t.app_partners, t.currencies, day)
+    return cur.affected_app_users(t.ad_views, t.app_partners, t.currencies, day, **sdk)
 
 
 def id_length_profile(spark: SparkSession, root: str, day: str = "2026-03-10") -> DataFrame:
     return cur.id_length_profile(Tables(spark, root).ad_actions, day)
 
 
-def id_length_by_app(spark: SparkSession, root: str, day: str = "2026-03-10") -> DataFrame:
+def id_length_by_app(spark: SparkSession, root: str, day: str = "2026-03-10", **sdk: str) -> DataFrame:
     t = Tables(spark, root)
-    return cur.id_length_by_app(t.ad_actions, t.ad_views, t.app_partners, t.currencies, day)
+    return cur.id_length_by_app(t.ad_actions, t.ad_views, t.app_partners, t.currencies, day, **sdk)
 
 
-def id_length_by_currency(spark: SparkSession, root: str, day: str = "2026-03-10") -> DataFrame:
+def id_length_by_currency(spark: SparkSession, root: str, day: str = "2026-03-10", **sdk: str) -> DataFrame:
     t = Tables(spark, root)
-    return cur.id_length_by_currency(t.ad_actions, t.ad_views, t.app_partners, t.currencies, day)
+    return cur.id_length_by_currency(t.ad_actions, t.ad_views, t.app_partners, t.currencies, day, **sdk)
 
 
 def id_length_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -45,20 +45,20 @@ def sdk_views(
     return v.join(apps, "app_id").join(cur, "currency_id")
 
 
-def currency_views(ad_views, app_partners, currencies, first_day="2026-03-10", last_day="2026-03-17") -> DataFrame:
-    """Views with a device per app and currency type, largest first."""
+def currency_views(ad_views, app_partners, currencies, first_day="2026-03-10", last_day="2026-03-17", **sdk) -> DataFrame:
+    """Views with a device per app and currency type, largest first; `sdk` takes the sdk_version and platform of sdk_views."""
     return (
-        sdk_views(ad_views, app_partners, currencies, first_day, last_day)
+        sdk_views(ad_views, app_partners, currencies, first_day, last_day, **sdk)
         .groupBy(*APP_COLUMNS, currency_type("callback_url").alias("currency_type"))
         .agg(F.count("udid").alias("sdk11_2_0_views"))
         .orderBy(F.col("sdk11_2_0_views").desc())
     )
 
 
-def non_managed_currency_views(ad_views, app_partners, currencies, first_day="2026-03-10", last_day="2026-03-17") -> DataFrame:
+def non_managed_currency_views(ad_views, app_partners, currencies, first_day="2026-03-10", last_day="2026-03-17", **sdk) -> DataFrame:
     """currency_views over non-managed currencies only; a null callback URL is dropped."""
     return (
-        sdk_views(ad_views, app_partners, currencies, first_day, last_day)
+        sdk_views(ad_views, app_partners, currencies, first_day, last_day, **sdk)
         .where(~is_managed("callback_url"))
         .groupBy(*APP_COLUMNS)
         .agg(F.count("udid").alias("sdk11_2_0_views"))
@@ -67,18 +67,18 @@ def non_managed_currency_views(ad_views, app_partners, currencies, first_day="20
     )
 
 
-def affected_apps(ad_views, app_partners, currencies, day) -> DataFrame:
+def affected_apps(ad_views, app_partners, currencies, day, **sdk) -> DataFrame:
     """One day's currency_views rows (app and currency type), unordered."""
     return (
-        sdk_views(ad_views, app_partners, currencies, day, day)
+        sdk_views(ad_views, app_partners, currencies, day, day, **sdk)
         .groupBy(*APP_COLUMNS, currency_type("callback_url").alias("currency_type"))
         .agg(F.count("udid").alias("sdk11_2_0_views"))
     )
 
 
-def affected_app_users(ad_views, app_partners, currencies, day="2026-03-10") -> DataFrame:
+def affected_app_users(ad_views, app_partners, currencies, day="2026-03-10", **sdk) -> DataFrame:
     """Distinct devices, on any SDK version, of the apps in one day's currency_views."""
-    apps = affected_apps(ad_views, app_partners, currencies, day).select(*APP_COLUMNS).distinct()
+    apps = affected_apps(ad_views, app_partners, currencies, day, **sdk).select(*APP_COLUMNS).distinct()
     users = (
         ad_views.where(F.col("day") == _day(day))
         .join(bounded_broadcast(apps.select("app_id"), bound_by=app_partners), "app_id", "left_semi")
@@ -112,8 +112,8 @@ def id_length_profile(ad_actions: DataFrame, day="2026-03-10") -> DataFrame:
     )
 
 
-def _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day) -> DataFrame:
-    b = affected_apps(ad_views, app_partners, currencies, day).select(
+def _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day, **sdk) -> DataFrame:
+    b = affected_apps(ad_views, app_partners, currencies, day, **sdk).select(
         F.col("app_id").alias("publisher_app_id"), "app_name", "partner_name", "currency_type"
     )
     # at most two rows per app row (one per currency type): a bounded fan-out, and a
@@ -123,15 +123,15 @@ def _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, da
     )
 
 
-def id_length_by_app(ad_actions, ad_views, app_partners, currencies, day="2026-03-10") -> DataFrame:
-    j = _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day)
+def id_length_by_app(ad_actions, ad_views, app_partners, currencies, day="2026-03-10", **sdk) -> DataFrame:
+    j = _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day, **sdk)
     return id_profile(j, ["app_name", "partner_name", "currency_type"]).orderBy(
         F.col("id_length").desc_nulls_last()
     )
 
 
-def id_length_by_currency(ad_actions, ad_views, app_partners, currencies, day="2026-03-10") -> DataFrame:
-    j = _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day)
+def id_length_by_currency(ad_actions, ad_views, app_partners, currencies, day="2026-03-10", **sdk) -> DataFrame:
+    j = _actions_of_affected_apps(ad_actions, ad_views, app_partners, currencies, day, **sdk)
     return id_profile(j, ["currency_type"]).orderBy(F.col("id_length").desc_nulls_last())
 
 

@@ -178,3 +178,17 @@ def test_persona_match_shares_an_id(spark):
 def test_day_filter_is_a_parameter(spark):
     acts = [{"publisher_user_id": "a", "day": dt.date(2026, 3, 11)}]
     assert rows(cur.id_length_profile(table(spark, "ad_actions", acts), DAY)) == []
+
+
+def test_currency_reports_of_another_sdk_and_platform(spark):
+    views = table(spark, "ad_views", [
+        {"app_id": a, "currency_id": "c", "udid": u, "library_version": v}
+        for a, u, v in (("droid", "u1", "11.2.0"), ("phone", "u2", "12.0.1"), ("phone", "u3", "12.0.1"), ("phone", "u4", "11.2.0"), ("droid", "u5", "12.0.1"))])
+    apps = table(spark, "app_partners", [
+        {"app_id": "droid", "app_name": "D", "app_platform": "android"}, {"app_id": "phone", "app_name": "P", "app_platform": "iphone"}])
+    currencies = table(spark, "currencies", [{"currency_id": "c", "callback_url": "http://example.com"}])
+    other = {"sdk_version": "12.0.1", "platform": "iphone"}
+    found = cur.currency_views(views, apps, currencies, **other).collect()
+    assert [(r["app_name"], r["sdk11_2_0_views"]) for r in found] == [("P", 2)]
+    assert [(r["app_name"], r["users"]) for r in cur.affected_app_users(views, apps, currencies, **other).collect()] == [("P", 3)]
+    assert [r["app_name"] for r in cur.currency_views(views, apps, currencies).collect()] == ["D"]
