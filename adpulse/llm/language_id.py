@@ -22,6 +22,7 @@ from adpulse.operators.sizing import bounded_broadcast
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+PRIOR = 0.5
 CACHED_WORDS = 300_000
 # Words are runs of ASCII letters and of any characters beyond ASCII.
 IN_WORD = np.arange(256) >= 128
@@ -105,17 +106,27 @@ def most_frequent(counts: DataFrame, item: str, most: int) -> DataFrame:
     return counts.select("lang", F.col(item).alias("item"), "n", total.alias("total"), F.row_number().over(by_count).alias("place")).where(F.col("place") <= most)
 
 
+def log_frequencies(counts: list[list[int]], totals: np.ndarray | None = None) -> np.ndarray:
+    """Smoothed log frequencies of items (rows) in languages (columns), whose totals are the sums of the columns unless given.
+
+    All languages share one vocabulary, so in each of them the items that it lacks take their part of its total.
+    A language with few words is then near an even spread over all items, which suits no text.
+    """
+    n = np.array(counts, dtype=np.float64)
+    return np.log((n + PRIOR) / ((n.sum(axis=0) if totals is None else totals) + PRIOR * len(n)))
+
+
 def fit(docs: DataFrame, texts: int = 5000, vocabulary: int = 50_000, max_languages: int = 1000) -> LanguageModel:
     """Learn from (text, lang); rows without either are left out.
 
-    The model is fitted on a bounded sample: about `texts` texts of each language, chosen by hash. It
-    keeps the `vocabulary` most frequent words and as many n-grams of each language. More than
-    `max_languages` different values of lang are refused, as that is no column of languages.
+    The model is fitted on a sample: about `texts` different texts of each language, chosen by hash, with all
+    their copies. It keeps the `vocabulary` most frequent words of each language and their n-grams. A value of lang
+    whose texts have no words is not learned. More than `max_languages` different values of lang are refused,
+    as that is no column of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"))
-    languages = [r["lang"] for r in sizes.select("lang").limit(max_languages + 1).collect()]
-    if len(languages) > max_languages:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    if sizes.select("lang").limit(max_languages + 1).count() > max_languages:
         raise ValueError(f"lang holds more than {max_languages} values")
     chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) * F.col("texts") < texts * (1 << 20)
     sample = labelled.join(bounded_broadcast(sizes), "lang").where(chosen)
@@ -123,23 +134,25 @@ def fit(docs: DataFrame, texts: int = 5000, vocabulary: int = 50_000, max_langua
     words = sample.select("lang", word).where("word != ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
     top_words = most_frequent(words, "word", vocabulary).toPandas()
 
-    languages.sort()
+    languages = sorted(set(top_words["lang"]))
     column = {lang: i for i, lang in enumerate(languages)}
     counts: dict[str, list[int]] = defaultdict(lambda: [0] * len(languages))
-    gram_counts: dict[str, list[int]] = defaultdict(lambda: [0] * len(languages))
-    totals = np.ones(len(languages))
+    gram_counts: list[dict[str, list[int]]] = [defaultdict(lambda: [0] * len(languages)) for _ in range(LONGEST_GRAM)]
+    totals = np.zeros(len(languages))
     for lang, item, n, total in zip(top_words["lang"], top_words["item"], top_words["n"], top_words["total"]):
         at = column[lang]
         totals[at] = total
         counts[item][at] = n
-        for k in range(1, LONGEST_GRAM + 1):
+        for k, of_length in enumerate(gram_counts, 1):
             for g in grams(item, k):
-                gram_counts[g][at] += n
+                of_length[g][at] += n
+    if not languages:
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     return LanguageModel(
         languages,
         {w: i for i, w in enumerate(counts)},
-        {g: i + len(counts) for i, g in enumerate(gram_counts)},
-        np.log((np.array([*counts.values(), *gram_counts.values()]).reshape(len(counts) + len(gram_counts), len(languages)) + 0.5) / totals),
+        {g: i for i, g in enumerate((g for of_length in gram_counts for g in of_length), len(counts))},
+        np.concatenate([log_frequencies([*counts.values()], totals), *(log_frequencies([*of_length.values()]) for of_length in gram_counts)]),
     )
 
 

@@ -54,3 +54,21 @@ def test_filter_keeps_clean_texts_and_columns(spark):
     kept = in_known_language(docs)
     assert kept.columns == docs.columns
     assert kept.count() == 180
+
+
+def test_rare_and_letterless_labels_win_no_texts(spark):
+    docs = labelled(spark)
+    rare = documents(spark, ["qua zuv"], langs=["rare"]).union(documents(spark, ["12 34", "!?"], langs=["none"]))
+    model = fit(docs.union(rare))
+    assert model.languages == ["de", "en", "es", "rare"]
+    found = identify(docs.union(rare), model).collect()
+    assert all(r["lang_pred"] == ("und" if r["row"]["lang"] == "none" else r["row"]["lang"]) for r in found)
+
+
+def test_a_language_of_copies_is_learned(spark):
+    # Made-up texts: whichever hash the repeated one has, a sample by the number of rows leaves out some of these labels.
+    copies = [documents(spark, [f"zuv{c} qua{c}"] * 60, langs=[f"copies {c}"]) for c in "abcdef"]
+    docs = labelled(spark)
+    for more in copies:
+        docs = docs.union(more)
+    assert len(fit(docs, texts=6).languages) == 9
