@@ -6,10 +6,10 @@ second is a table key, so 2 * GROUPS groups serve GROUPS ** 2 tables. Documents
 share a key are candidates, and candidates are linked if their full sets are
 similar enough.
 
-Equal sets are one node, however many documents have them. In each round every
-node is compared with a few leaders of each of its buckets, unless links already
-connect the two; the next round draws other leaders, and the rounds end when one finds no
-new link. So the comparisons grow with the nodes, not with the pairs, of a bucket.
+Equal sets are one node, however many documents have them. First every node is
+compared with one leader of each of its buckets, which links most groups. Then all
+pairs of a bucket that links do not connect yet are compared, in blocks of bounded
+size, so every two candidates are either connected or known to differ.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from adpulse.sinks.workspace import materialized, run_folder
 
 GROUPS = 10
 HASHES_A_GROUP = 4
-LEADERS = 6
+# Shingles in a block of nodes that are compared with each other; a node counts as NODE_WEIGHT more.
+BLOCK_SHINGLES = 500_000
+NODE_WEIGHT = 250
 _SALTS = np.random.default_rng(2718).integers(1, 1 << 62, 2 * GROUPS * HASHES_A_GROUP, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -116,35 +118,86 @@ def node_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(whole, "node long, shingles binary").dropDuplicates(["node"])
 
 
+def links_in_block(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) between the components of a block's nodes, after comparing all pairs that could add one.
+
+    Pairs within one salt are left to the block that holds only this salt. A pair that shares several
+    groups of the first collection is compared where it shares the first of them.
+    """
+    column = lambda name: table[name].to_numpy()
+    node, size, salt, home = column("node"), column("n_shingles"), column("salt"), int(table["number"][0].as_py())
+    part = np.unique(column("part"), return_inverse=True)[1]
+    groups = np.array(table["groups"].to_pylist(), dtype=np.int64).reshape(len(node), -1)
+    several_salts = salt.min() != salt.max()
+    shingle, times = np.unique(np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint64), return_inverse=True, return_counts=True)[1:]
+    starts = np.cumsum(size) - size
+    # Only shingles that another node of the block has too can be common.
+    shareable = np.add.reduceat((times[shingle] > 1).astype(np.int64), starts)
+    member = np.zeros(len(times), dtype=bool)
+    largest = np.bincount(part).argmax()
+    waiting = np.ones(len(node), dtype=bool)
+    found = []
+    for x in np.flatnonzero(part != largest):
+        if part[x] == largest:
+            continue
+        waiting[x] = False
+        other = waiting & (part != part[x])
+        if several_salts:
+            other &= salt != salt[x]
+        # At least percent % of the union in common, as a bound on the common shingles.
+        other &= (100 + percent) * np.minimum(shareable, shareable[x]) >= percent * (size + size[x])
+        other = np.flatnonzero(other)
+        same = groups[other] == groups[x]
+        other = other[(same[:, :GROUPS].argmax(axis=1) == home) & same[:, GROUPS:].any(axis=1)]
+        if not len(other):
+            continue
+        own = shingle[starts[x]:starts[x] + size[x]]
+        member[own] = True
+        counts = size[other]
+        common = np.add.reduceat(member[shingle[ranges(starts[other], counts)]].astype(np.int64), np.cumsum(counts) - counts)
+        member[own] = False
+        similar_ones = other[(100 + percent) * common >= percent * (counts + size[x])]
+        joined, one_each = np.unique(part[similar_ones], return_index=True)
+        if len(joined):
+            found += [(node[x], node[y]) for y in similar_ones[one_each]]
+            joined = np.append(joined, part[x])
+            part[np.isin(part, joined)] = largest if largest in joined else part[x]
+    links = np.array(found, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def remaining_links(shared: DataFrame, nodes: DataFrame, sets: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes that share a bucket of `shared` but no component of `parts`."""
+    labelled = shared.join(parts, "node", "left").select("key", "number", "node", F.coalesce("component", "node").alias("part"))
+    # The two nodes of a bucket of two have been compared: one of them was its leader.
+    mixed_keys = labelled.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("part").alias("low"), F.max("part").alias("high")).where("n > 2 and low != high").select("key")
+    # Buckets with the same group of the first collection are taken together, so a node's set is sent GROUPS times at most.
+    met = labelled.join(mixed_keys, "key").select("node", "part", F.floor(F.col("number") / GROUPS).cast("int").alias("number")).distinct()
+    met = met.join(nodes.select("node", "n_shingles", "groups"), "node").withColumn("home", F.xxhash64(F.expr("groups[number]"), "number"))
+    weights = met.groupBy("home").agg(F.ceil(F.sum(F.col("n_shingles") + NODE_WEIGHT) / BLOCK_SHINGLES).cast("int").alias("salts"))
+    salted = met.join(weights, "home").withColumn("salt", F.pmod(F.xxhash64("node", F.lit("salt")), F.col("salts")).cast("int"))
+    salted = salted.join(sets, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    blocks = salted.groupBy("home", F.least("salt", "other").alias("first"), F.greatest("salt", "other").alias("second"))
+    return blocks.applyInArrow(lambda table: links_in_block(table, percent), "a long, b long")
+
+
 def linked_nodes(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of all nodes that are linked with another one."""
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
+    folder = run_folder(docs.sparkSession, "near-duplicates")
     keys = F.array(*(F.xxhash64(F.col("groups")[i], F.col("groups")[GROUPS + j], F.lit(i * GROUPS + j)) for i in range(GROUPS) for j in range(GROUPS)))
-    keyed = nodes.select("node", "n_shingles", F.explode(keys).alias("key"))
+    keyed = nodes.select("node", "n_shingles", F.posexplode(keys).alias("number", "key"))
     several = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     shared = materialized(keyed.join(several, "key"), f"{folder}/buckets")
     sets = materialized(node_sets(docs, nodes.join(shared.select("node").distinct(), "node"), width), f"{folder}/sets")
 
-    parts = spark.createDataFrame([], "node long, component long")
-    rounds, found = 0, True
-    while found or rounds < 2:
-        labelled = materialized(
-            shared.join(parts, "node", "left").select("key", "node", "n_shingles", F.coalesce("component", "node").alias("part")), f"{folder}/{rounds}-parts")
-        # An order of leaders holds for all buckets, so a node meets the same few leaders in all of its buckets.
-        orders = range(rounds * LEADERS, rounds * LEADERS + (LEADERS if rounds else 1))
-        leader = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.col("node").alias("b"), F.col("part").alias("b_part"), F.col("n_shingles").alias("b_size"))) for i in orders]
-        leaders = labelled.groupBy("key").agg(F.array_distinct(F.array(*leader)).alias("leaders"))
-        pairs = labelled.join(leaders, "key").select(F.col("node").alias("a"), "part", "n_shingles", F.explode("leaders").alias("leader"))
-        # Sets whose sizes differ too much cannot be similar.
-        alike = 100 * F.least("n_shingles", "leader.b_size") >= percent * F.greatest("n_shingles", "leader.b_size")
-        pairs = pairs.where((F.col("part") != F.col("leader.b_part")) & alike).select("a", "leader.b").distinct()
-        new = materialized(similar(pairs, sets, percent), f"{folder}/{rounds}-links")
-        found = not new.isEmpty()
-        if found:
-            parts = components(new.union(parts.select("node", "component")))
-        rounds += 1
-    return parts
+    # The order of leaders holds for all buckets, so a node meets the same few leaders in all of its buckets.
+    leaders = shared.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(0)), F.col("node").alias("b"), F.col("n_shingles").alias("b_size"))).alias("leader"))
+    # Sets whose sizes differ too much cannot be similar.
+    alike = 100 * F.least("n_shingles", "leader.b_size") >= percent * F.greatest("n_shingles", "leader.b_size")
+    pairs = shared.join(leaders, "key").where((F.col("node") != F.col("leader.b")) & alike).select(F.col("node").alias("a"), "leader.b").distinct()
+    parts = components(materialized(similar(pairs, sets, percent), f"{folder}/leader-links"))
+    rest = materialized(remaining_links(shared, nodes, sets, parts, percent), f"{folder}/remaining-links")
+    return parts if rest.isEmpty() else components(rest.union(parts.select("node", "component")))
 
 
 def mark_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from adpulse.llm.components import components
-from adpulse.llm.near_dedup import mark_near_duplicates, without_near_duplicates
+from adpulse.llm.near_dedup import GROUPS, mark_near_duplicates, sketches, without_near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -64,3 +66,30 @@ def test_components_of_a_path_a_star_and_a_ring(spark):
     ring = [(i, 900 + (i + 1) % 30) for i in range(900, 930)]
     found = components(spark.createDataFrame(path + star + ring + [(7, 7)], "a long, b long")).collect()
     assert sorted(map(tuple, found)) == [(i, 100) for i in range(100, 161)] + [(i, 500) for i in range(500, 560)] + [(i, 900) for i in range(900, 930)]
+
+
+def smallest_linked(texts, groups, width, percent):
+    """Smallest id reachable by links between texts that share a table key, by comparing all pairs."""
+    sets = [shingles(t, width) for t in texts]
+    column = {s: i for i, s in enumerate(set().union(*sets))}
+    held = np.zeros((len(texts), len(column)), dtype=np.float32)
+    for row, found in zip(held, sets):
+        row[[column[s] for s in found]] = 1
+    common, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * common >= percent * (size[:, None] + size - common)
+    same = groups[:, None] == groups
+    linked &= same[:, :, :GROUPS].any(axis=2) & same[:, :, GROUPS:].any(axis=2)
+    root, before = np.arange(len(texts)), None
+    while before is None or (root != before).any():
+        before, root = root, np.where(linked, root, len(texts)).min(axis=1)
+    return root.tolist()
+
+
+def test_many_variants_near_the_threshold(spark):
+    rng = random.Random(5)
+    template = prose(7, 150, 9000)
+    texts = [edited(template, rng.randrange(2, 5), rng) for _ in range(1500)]
+    docs = documents(spark, texts)
+    groups = np.array([r["groups"] for r in sketches(docs, 3).orderBy("doc_id").collect()])
+    found = mark_near_duplicates(docs, width=3, percent=85).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in found] == smallest_linked(texts, groups, 3, 85)
