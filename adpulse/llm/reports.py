@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, language_id, language_model, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files
+from adpulse.llm import exact_dedup, language_id, language_model, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files, url_filter
 from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
@@ -71,3 +71,21 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     held_out = language_id.held_out("doc_id", folds=7)
     return language_model.score_texts(docs, ~held_out).withColumn("held_out", held_out)
+
+
+# Each rule is a host and the start of a path.
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: its host and path, the rule that decides, and whether the rule, or else the links of its host, allow the page."""
+    pages = read_table(spark, root, "pages")
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES))))
+    judged = url_filter.judge_pages(pages.select("page_id", "url"), rules, url_filter.host_links(pages))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
