@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import exact_dedup, language_id, language_model, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files, url_filter
-from adpulse.sinks.workspace import run_folder
+from adpulse.llm import exact_dedup, language_id, language_model, near_dedup, packing, repetition, shared_passages, sharding, source_mixing, token_files, url_filter, vector_codes
+from adpulse.operators.sizing import bounded_broadcast
+from adpulse.sinks.workspace import materialized, run_folder
 from adpulse.sources.tables import read_table
 
 
@@ -89,3 +92,14 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES))))
     judged = url_filter.judge_pages(pages.select("page_id", "url"), rules, url_filter.host_links(pages))
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding: its four-byte code, the squared distance that the code costs, and that distance summed over its label."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    coded, codebooks = vector_codes.encode(vectors)
+    coded = materialized(coded.select("row.*", "code", "error"), run_folder(spark, "vector-codes"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
