@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.text_blocks import ranges
 from adpulse.sinks.workspace import materialized, run_folder
 
 SCALE = 1024
@@ -22,6 +23,8 @@ SCALE = 1024
 LARGEST = 1 << 24
 # Leaves whose remaining dimensions are finished together.
 LEAVES = 256
+# Below a node with this number of leaves or fewer, a walk costs more than shared sums save.
+FEW = 24
 
 
 def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +49,10 @@ def nearest(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndar
         starts = np.append(0, np.flatnonzero(column[1:] != column[:-1]) + 1) + low
         ends = np.append(starts[1:], high)
         below = sums + (parts[starts, depth, None] - entries[:, depth]) ** 2
-        single = ends - starts == 1
-        finish(starts[single], depth + 1, below[single])
-        path += [(s, e, depth + 1, b) for s, e, b in zip(starts[~single][::-1], ends[~single][::-1], below[~single][::-1])]
+        sizes = ends - starts
+        few = sizes <= FEW
+        finish(ranges(starts[few], sizes[few]), depth + 1, np.repeat(below[few], sizes[few], axis=0))
+        path += [(s, e, depth + 1, b) for s, e, b in zip(starts[~few][::-1], ends[~few][::-1], below[~few][::-1])]
     return found, distance
 
 
