@@ -64,27 +64,32 @@ class WordScorer:
         self.scores = np.zeros((1024, width))
         self.shares = np.zeros((1024, width))
         self.letters = np.zeros(1024, dtype=np.int64)
+        self.familiar = np.zeros(1024, dtype=np.int64)
 
-    def score(self, word: str) -> np.ndarray:
+    def score(self, word: str) -> tuple[np.ndarray, bool]:
+        """A word's score in each language, and whether more than single characters of it were learned."""
         model = self.model
         if (known := model.words.get(word)) is not None:
-            return model.scores[known]
+            return model.scores[known], True
         for n in range(LONGEST_GRAM, 0, -1):
             if found := [k for g in grams(word, n) if (k := model.grams.get(g)) is not None]:
-                return model.scores[found].mean(axis=0)
-        return np.zeros(len(model.languages))
+                return model.scores[found].mean(axis=0), n > 1
+        return np.zeros(len(model.languages)), False
 
     def learn(self, new: list[bytes]) -> None:
         first = len(self.known)
         self.known.update(zip(new, range(first, first + len(new))))
         while first + len(new) > len(self.letters):
-            self.scores, self.shares, self.letters = (np.concatenate((a, np.zeros_like(a))) for a in (self.scores, self.shares, self.letters))
+            grown = (np.concatenate((a, np.zeros_like(a))) for a in (self.scores, self.shares, self.letters, self.familiar))
+            self.scores, self.shares, self.letters, self.familiar = grown
         words = [w.decode().lower() for w in new]
         here = slice(first, first + len(new))
         letters = np.array([any(map(str.isalpha, w)) for w in words])
-        scores = np.array([self.score(w) for w in words]) * letters[:, None]
+        scores, familiar = zip(*map(self.score, words))
+        scores = np.array(scores) * letters[:, None]
         shares = np.exp(scores - scores.max(axis=1, keepdims=True))
         self.letters[here] = letters
+        self.familiar[here] = letters & np.array(familiar)
         self.scores[here] = scores
         self.shares[here] = shares / shares.sum(axis=1, keepdims=True) * letters[:, None]
 
@@ -156,10 +161,10 @@ def fit(docs: DataFrame, texts: int = 5000, vocabulary: int = 50_000, max_langua
     )
 
 
-def languages_of(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's language in the model, or the number of languages if it has none, and the score."""
+def languages_of(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each text's language in the model, or the number of languages if it has none, the score, and the share of familiar words."""
     none = len(model.languages)
-    pred, score = np.full(len(block.starts) - 1, none), np.zeros(len(block.starts) - 1)
+    pred, score, familiar = np.full(len(block.starts) - 1, none), np.zeros(len(block.starts) - 1), np.zeros(len(block.starts) - 1)
     words, before = cut(ASCII_LOWER[block.data], IN_WORD, block.starts)
     if len(words) and none:
         scorer = model.scorer
@@ -171,35 +176,39 @@ def languages_of(block: Block, model: LanguageModel) -> tuple[np.ndarray, np.nda
         share = sums_by_run(scorer.shares[found], counts)[np.arange(len(best)), best]
         pred[some] = best[some]
         score[some] = np.clip(share[some] / with_letters[some], 0, 1)
-    return pred, score
+        familiar[some] = sums_by_run(scorer.familiar[found], counts)[some] / with_letters[some]
+    return pred, score, familiar
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The language of every row of `docs` by its whole `text`.
 
-    Returns `row` (a struct of all input columns, so no names can clash), `lang_pred` and `score`: the mean
-    share of the predicted language in the text's words, 0 to 1. A text that is null or has no letter, or a
-    model that has learned no language, gives `und` and 0. Of languages that score the same the first by name is taken.
+    Returns `row` (a struct of all input columns, so no names can clash), `lang_pred`, `score`: the mean
+    share of the predicted language in the text's words, 0 to 1, and `familiar`: the share of words that were learned or have
+    n-grams of two or more characters that were. A text that is null or has no letter, or a
+    model that has learned no language, gives `und` and zeros. Of languages that score the same the first by name is taken.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for block in text_blocks(batches, "row", "text"):
-            pred, score = languages_of(block, shared.value)
-            yield pa.RecordBatch.from_arrays([block.rows.column("row"), pa.array(names[pred], pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
+            pred, *shares = languages_of(block, shared.value)
+            yield pa.RecordBatch.from_arrays(
+                [block.rows.column("row"), pa.array(names[pred], pa.string()), *map(pa.array, shares)], ["row", "lang_pred", "score", "familiar"])
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    return rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double, familiar double")
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.35) -> DataFrame:
+def in_known_language(docs: DataFrame, min_familiar: float = 0.5) -> DataFrame:
     """The rows of `docs` whose text is in one of the languages that its own labelled rows teach.
 
-    Texts without letters go, and texts whose words speak for no language: a score below min_score.
+    Texts without letters go, and texts with a smaller share of familiar words than min_familiar: those of a script or language
+    that no label teaches. How many languages are learned, and how alike they are, does not matter.
     """
     found = identify(docs, fit(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= min_familiar)).select("row.*")
 
 
 def held_out(doc_id: str | Column, folds: int = 4, fold: int = 2) -> Column:

@@ -72,3 +72,14 @@ def test_a_language_of_copies_is_learned(spark):
     for more in copies:
         docs = docs.union(more)
     assert len(fit(docs, texts=6).languages) == 9
+
+
+def test_filter_keeps_texts_of_labels_that_are_alike(spark):
+    labels = ["en-US", "en-GB", "en-AU", "en-CA"]
+    docs = documents(spark, [sentence("en", i) for i in range(400)], langs=labels)
+    assert in_known_language(docs).count() == 400
+
+
+def test_filter_drops_scripts_that_no_label_teaches(spark):
+    docs = labelled(spark).union(documents(spark, ["Это предложение на другом языке", "这是 另一种 语言", "The house и вода of this morning"], langs=[None]))
+    assert in_known_language(docs).count() == 181
