@@ -18,6 +18,7 @@ from adpulse.llm.ranks import hash_slice, numbered
 from adpulse.operators.sizing import bounded_broadcast
 from adpulse.sinks.workspace import materialized, run_folder
 
+TRIALS = 64
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -53,45 +54,39 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], share: float, max_r
     return rows.select("source", "source_size", "source_no", F.greatest(target, F.lit(0.0)).alias("target"))
 
 
-def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, max_repeats: int = 2, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document of (doc_id, source, text).
 
-    Returns doc_id, `row_print` (a hash of the row), size in words, source_size, target and copies.
+    Returns doc_id, size in words, source_size, target, copies and the columns named in `keep`.
     Null texts have size 0, null sources are one source. Every rerun takes the same copies; rows that
     repeat in all three columns are taken one by one. An empty table gives an empty mix.
     """
-    spark = docs.sparkSession
-    rows = materialized(
-        docs.select("doc_id", "source", row_print("doc_id", "source", "text").alias("row_print"), word_count(F.col("text")).alias("size")),
-        run_folder(spark, "document-sizes"),
-    )
+    folder = run_folder(docs.sparkSession, "source-mix")
+    row_order = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("source", "text"), F.hash("source", "text"))
+    rows = materialized(docs.select("doc_id", "source", *keep, row_order.alias("_order"), word_count(F.col("text")).alias("size")), f"{folder}/sizes")
     targets = materialized(
-        source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats),
-        run_folder(spark, "source-targets"),
-    )
+        source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, max_repeats), f"{folder}/targets")
     known = bounded_broadcast(targets.withColumnRenamed("source", "target_source"))
-    order = F.xxhash64(F.lit(seed), "doc_id", "row_print")
     size_class = F.floor(F.log2(F.col("size") + 1) * 8)
     sized = rows.join(known, F.col("source").eqNullSafe(F.col("target_source"))).drop("target_source", "source")
-    sized = sized.withColumn("_order", order).withColumn("_slice", size_class * 4096 + hash_slice(F.col("_order")))
-    ranked = numbered(sized, ["source_no"], "_slice", ["_order", "doc_id"], "_rank")
+    sized = sized.withColumn("_slice", size_class * 4096 + hash_slice(F.col("_order")))
+    ranked = materialized(numbered(sized, ["source_no"], "_slice", ["_order", "doc_id"], "_rank").drop("_order", "_slice"), f"{folder}/ranked")
+
+    # Few or very unlike documents can miss the target by much, depending on the offset: the nearest of several random ones is taken.
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = (F.pmod(F.xxhash64(F.lit(seed), "source_no"), F.lit(1024)) + 0.5) / 1024
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source_no", "trial"), F.lit(1 << 20)) / (1 << 20)
     crossed = F.floor(expected * (F.col("_rank") + 1) + offset) - F.floor(expected * F.col("_rank") + offset)
-    return ranked.select(
-        "doc_id", "row_print", "size", "source_size", "target",
-        F.least(crossed, F.lit(max_repeats)).cast("long").alias("copies"),
-    )
-
-
-def row_print(*columns: str) -> Column:
-    """Two hashes of the named columns, as text."""
-    return F.concat_ws("-", F.xxhash64(*columns), F.hash(*columns))
+    copies = F.least(crossed, F.lit(max_repeats)).cast("long")
+    trials = ranked.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(TRIALS - 1))))
+    taken = trials.groupBy("source_no", "trial").agg(F.abs(F.sum(F.col("size") * copies) - F.any_value("target")).alias("missed"))
+    nearest = materialized(taken.groupBy("source_no").agg(F.min(F.struct("missed", "trial"))["trial"].alias("trial")), f"{folder}/offsets")
+    return ranked.join(bounded_broadcast(nearest), "source_no").select("doc_id", "size", "source_size", "target", copies.alias("copies"), *keep)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs`, each as often as the mix takes it (options as for mix)."""
-    taken = mix(docs, **options).groupBy("row_print").agg(F.max("copies").alias("copies")).where("copies > 0")
-    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), row_print("doc_id", "source", "text").alias("row_print"))
-    repeated = keyed.join(taken, "row_print").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    stored = materialized(docs.select(row, F.monotonically_increasing_id().alias("row_id")), run_folder(docs.sparkSession, "documents-to-mix"))
+    taken = mix(stored.select("row.doc_id", "row.source", "row.text", "row_id"), keep=["row_id"], **options).where("copies > 0")
+    repeated = stored.join(taken.select("row_id", "copies"), "row_id").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.select("row.*")

@@ -46,10 +46,18 @@ def test_sources_reach_their_targets(spark):
 
 
 def test_mixed_rows_keep_their_columns_and_repeats_count(spark):
-    docs = documents(spark, ["one two"] * 4 + ["three"] * 4, sources=["a", "b"], ids=[1, 1, 1, 1, None, None, 5, 6])
+    docs = documents(spark, [prose(1, 8)] * 300 + ["three"] * 100 + [prose(2, 5)], sources=["a"] * 300 + ["b"] * 101, ids=[1] * 300 + [None] * 101)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert mixed.count() > 0
+    taken = mix(docs).groupBy("target").agg({"copies": "sum"})
+    assert mixed.count() == sum(r[1] for r in taken.collect())
+
+
+def test_few_documents_come_near_their_target(spark):
+    texts = [prose(i, 5 + (i * i * 7) % 900) for i in range(150)]
+    rows = mix(documents(spark, texts, sources=["a", "b", "c"]), share=0.8).collect()
+    for target in {r["target"] for r in rows}:
+        assert sum(r["size"] * r["copies"] for r in rows if r["target"] == target) == pytest.approx(target, rel=0.05)
 
 
 def test_empty_table_and_empty_texts(spark):
