@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans import (
     acceptance_reports as acc,
+    audience_reports as aud,
     currency_reports as cur,
     experiment_reports as exp,
     quality_reports as qual,
@@ -134,6 +135,11 @@ def ab_raw_decisions(spark: SparkSession, root: str) -> DataFrame:
     return exp.ab_raw_decisions(t.persona_decisions, t.ad_requests)
 
 
+def ab_raw_v2_decisions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return exp.ab_raw_v2_decisions(t.targeting_decisions, t.ad_requests)
+
+
 def ab_labelled_requests(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return exp.ab_labelled_requests(t.targeting_decisions, t.ad_requests, t.arm_lookup)
@@ -222,6 +228,21 @@ def approx_id_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return cur.approx_id_length_quantiles(Tables(spark, root).ad_actions)
 
 
+# Devices and offers
+def last_view_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return aud.last_view_attribution(t.ad_actions, t.ad_views)
+
+
+def offer_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return aud.offer_affinity(Tables(spark, root).ad_actions)
+
+
+def offer_audience_reach(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return aud.offer_audience_reach(t.offers, t.targeting_decisions, t.ad_views)
+
+
 # Funnel and data quality
 def offer_funnel(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-16", offer_ids=None) -> DataFrame:
     t = Tables(spark, root)

@@ -82,8 +82,7 @@ def raw_decision_counts(decisions: DataFrame, requests: DataFrame) -> DataFrame:
     arithmetically instead of producing every pair.
     """
     d = (
-        decisions.repartition("ad_view_id")
-        .groupBy("ad_view_id", "offer_id", "decision")
+        decisions.groupBy("ad_view_id", "offer_id", "decision")
         .agg(F.count(F.lit(1)).alias("nd"))
     )
     r = (

@@ -55,6 +55,12 @@ def ab_raw_decisions(persona_decisions: DataFrame, ad_requests: DataFrame) -> Da
     return raw_decision_counts(d, ad_requests)
 
 
+def ab_raw_v2_decisions(targeting_decisions: DataFrame, ad_requests: DataFrame) -> DataFrame:
+    """2.0 decision x request-line rows per offer, user type and recomputed decision; no user filter, no dedup."""
+    d = label_v2_decisions(v2_decisions(valid_v2_decisions(targeting_decisions, require_offer_persona=True)))
+    return raw_decision_counts(d, ad_requests)
+
+
 def ab_joined_requests(targeting_decisions: DataFrame, ad_requests: DataFrame) -> DataFrame:
     return joined_requests(targeting_decisions, ad_requests)
 
