@@ -1,4 +1,4 @@
-"""Access to the raw log tables stored as Parquet under one root folder."""
+"""Access to the raw log tables, stored as Parquet under one root folder or named in the catalog."""
 
 from __future__ import annotations
 
@@ -39,3 +39,15 @@ class Tables:
         if name not in LOG_TABLES:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+class CatalogTables(Tables):
+    """The same tables by their names in the catalog, with or without a schema: `CatalogTables(spark, "logs").ad_views`."""
+
+    def __init__(self, spark: SparkSession, schema: str | None = None):
+        super().__init__(spark, schema or "")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in LOG_TABLES:
+            raise AttributeError(name)
+        return self.spark.table(f"{self.root}.{name}" if self.root else name)
