@@ -14,6 +14,7 @@ from adpulse.plans import (
     audience_reports as aud,
     currency_reports as cur,
     experiment_reports as exp,
+    monitoring_reports as mon,
     quality_reports as qual,
     yield_reports as yld,
 )
@@ -243,6 +244,21 @@ def offer_audience_reach(spark: SparkSession, root: str) -> DataFrame:
     return aud.offer_audience_reach(t.offers, t.targeting_decisions, t.ad_views)
 
 
+def exposure_response(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return aud.exposure_response(t.ad_views, t.ad_actions)
+
+
+# Monitoring
+def arm_sequential_test(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return mon.arm_sequential_test(t.ad_requests, t.arm_lookup, t.ad_actions)
+
+
+def id_length_shift(spark: SparkSession, root: str) -> DataFrame:
+    return mon.id_length_shift(Tables(spark, root).ad_actions)
+
+
 # Funnel and data quality
 def offer_funnel(spark: SparkSession, root: str, first_day: str = "2026-03-10", last_day: str = "2026-03-16", offer_ids=None) -> DataFrame:
     t = Tables(spark, root)

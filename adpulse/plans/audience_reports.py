@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.columns import persona_ids, ratio, utc_instant_of
-from adpulse.operators.asof import latest_before, nulls_last
+from adpulse.operators.asof import HOUR, latest_before, nulls_last
+from adpulse.operators.ranks import numbered
 from adpulse.operators.sizing import bounded_broadcast
 from adpulse.sinks.workspace import materialized, run_folder
 
@@ -84,3 +85,21 @@ def offer_audience_reach(offers: DataFrame, targeting_decisions: DataFrame, ad_v
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
     counted = wanted.select("offer_id").join(reached, "offer_id", "left").join(shown, "offer_id", "left").select("offer_id", count("audience"), count("shown"))
     return counted.select("offer_id", "audience", ratio("audience", F.lit(all_devices)).alias("audience_share"), "shown", ratio("shown", "audience").alias("shown_share"))
+
+
+def exposure_response(ad_views: DataFrame, ad_actions: DataFrame) -> DataFrame:
+    """The conversion rate of a device's first, second, ... exposure to an offer, to set frequency caps.
+
+    An exposure is a distinct time at which the device was shown the offer. A conversion belongs to the latest exposure
+    that is not after it, and an exposure is converted once however many conversions it has.
+    """
+    pair = ["udid", "offer_id"]
+    moments = lambda df: df.where("udid IS NOT NULL AND offer_id IS NOT NULL AND time IS NOT NULL").select(*pair, F.unix_micros(utc_instant_of(df, "time")).alias("at")).distinct()
+    shown = materialized(moments(ad_views).withColumn("slice", F.floor(F.col("at") / HOUR)), run_folder(ad_views.sparkSession, "exposures"))
+    exposures = numbered(shown, pair, "slice", ["at"], "before").select(*pair, "at", (F.col("before") + 1).alias("state"))
+    converted = latest_before(moments(ad_actions), exposures, pair).where("state IS NOT NULL").groupBy(*pair, "state").agg(F.lit(1).alias("converted"))
+    counts = exposures.groupBy("state").agg(F.count(F.lit(1)).alias("exposures"))
+    hits = converted.groupBy("state").agg(F.count(F.lit(1)).alias("converted"))
+    return counts.join(hits, "state", "left").select(
+        F.col("state").alias("exposure_no"), "exposures", F.coalesce("converted", F.lit(0)).alias("converted"),
+        ratio(F.coalesce("converted", F.lit(0)), "exposures").alias("conversion_rate"))
