@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.ranks import hash_slice, numbered
+from adpulse.llm.ranks import hash_slice
+from adpulse.operators.ranks import numbered
 from adpulse.llm.tokens import Vocabulary, encoded_blocks, ids_crc32, tokenizer_file
 from adpulse.sinks.workspace import materialized, run_folder
 

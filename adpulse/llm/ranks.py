@@ -1,15 +1,8 @@
-"""Row numbers within groups of any size.
-
-A window numbers the rows of a group in one task. Here every group is cut into
-slices that follow its order; slices are numbered in parallel and start where
-the rows before them end, so a group with a third of all rows is no single task.
-"""
+"""Slices of hashes, for numbering the rows of large groups in parallel."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICES = 4096
@@ -18,21 +11,3 @@ SLICES = 4096
 def hash_slice(h: Column, slices: int = SLICES) -> Column:
     """The slice, 0 to slices - 1, of a 64-bit hash; it rises with the hash."""
     return F.shiftright(h, 64 - slices.bit_length() + 1) + slices // 2
-
-
-def numbered(rows: DataFrame, groups: Sequence[str], slice_col: str, order: Sequence[str], into: str) -> DataFrame:
-    """`rows` with their number `into` (from 0, gapless) in their group by slice_col, then `order`.
-
-    Reads `rows` twice, so store them first. Group and slice columns hold no nulls.
-    """
-    keys = [*groups, slice_col]
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy(*groups).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select(*keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return (
-        rows.withColumn("_place", place)
-        .join(firsts, keys)
-        .withColumn(into, F.col("_first") + F.col("_place"))
-        .drop("_first", "_place")
-    )

@@ -15,7 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.ranks import hash_slice, numbered
+from adpulse.llm.ranks import hash_slice
+from adpulse.operators.ranks import numbered
 from adpulse.sinks.workspace import materialized, run_folder
 
 GRAIN = 500

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.ranks import hash_slice, numbered
+from adpulse.llm.ranks import hash_slice
+from adpulse.operators.ranks import numbered
 from adpulse.operators.sizing import bounded_broadcast
 from adpulse.sinks.workspace import materialized, run_folder
 
