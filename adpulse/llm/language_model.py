@@ -1,183 +1,410 @@
-"""Log probability of texts by logistic mixing of bit predictors.
+"""Log probability of texts by online logistic mixing of bit predictors.
 
-A token is coded as the bits of its hash. For each bit there are two predictors
-with hashed contexts: how often the bits so far went on as 0 or 1 in training
-texts of the same language, and in all of them. Their log odds are added with
-weights that depend on how much the first predictor has seen (the gate), and that are
-refined from bit to bit on what training tokens would have cost without themselves.
+A text is a row of binary decisions. Frequent words have Huffman codes by how often
+they occur; a rarer word is an escape code and then its bytes, each with a code of its
+own, so every text has a probability, known or not. Several predictors judge each decision from
+hashed contexts: for words the code so far, also with the word before, and also with the two
+before, and with the latest very frequent words; for bytes with the last two to four bytes. Their log odds are added with weights. A gate, how much the longer
+contexts have been seen, picks the set of weights. They start alike for every text and are refined along it by what it turned out to be.
 
-The statistics are those of the whole corpus and grow with it, so they are never
-in one place: tokens are dealt out by hash, and each bucket counts and codes its
-own. What a text's tokens cost in each bucket returns to the text's block and is added up.
+How often each decision went which way is counted by Spark over all training texts, in tables of fixed size. Words are
+counted exactly, however many there are, and a rare word that is known is also predicted by its count.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm import language_id
-from adpulse.llm.text_blocks import ASCII_LOWER, BLANK, SpanHasher, cut, text_blocks
+from adpulse.llm.text_blocks import ASCII_LOWER, BLANK, Block, SpanHasher, cut, mixed, ranges, text_blocks
 from adpulse.sinks.workspace import materialized, run_folder
 
-# A bucket's codes have so many bits more than its known words need, so that few words share a code.
-SPARE_BITS = 5
-GATES = 20
-BUCKET_BYTES = 8 << 20
-PRIOR = 0.1
-END_OF_TEXT = np.uint64(0x5AFE5AFE5AFE5AFE)
-NO_ID = -(2**63)
-
-
-def log_odds(hits: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    return np.log((np.maximum(hits, 0) + PRIOR) / (np.maximum(seen - hits, 0) + PRIOR))
-
-
-def code_costs(codes: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-    """log10 probability of each code (ascending, distinct, of `bits` bits) in each language, from its training counts (codes x languages)."""
-    n, languages = counts.shape
-    before = np.zeros((n + 1, languages))
-    np.cumsum(counts, axis=0, out=before[1:])
-    cost = np.zeros((n, languages))
-    weights = np.tile([0.7, 0.3], (GATES, 1))
-    at = np.arange(n)
-    seen = np.broadcast_to(before[-1], counts.shape)
-    used = counts > 0
-    for bit in range(1, bits + 1):
-        prefix = codes >> np.uint64(bits - bit)
-        new = np.concatenate(([True], prefix[1:] != prefix[:-1]))
-        first = np.maximum.accumulate(np.where(new, at, 0))
-        ends = np.append(np.flatnonzero(new)[1:], n)
-        hits = before[ends[np.cumsum(new) - 1]] - before[first]
-        all_hits, all_seen = hits.sum(axis=1), seen.sum(axis=1)
-
-        # Refine the weights on training tokens, each left out of its own statistics.
-        own_seen, own_hits, times = seen[used], hits[used], counts[used]
-        gate = np.minimum(np.log2(own_seen).astype(np.int64), GATES - 1)
-        whole = np.broadcast_to(log_odds(all_hits - 1, all_seen - 1)[:, None], counts.shape)[used]
-        inputs = np.stack((log_odds(own_hits - 1, own_seen - 1), whole))
-        for _ in range(2):
-            p = 1 / (1 + np.exp(-(weights[gate].T * inputs).sum(axis=0)))
-            for i in range(2):
-                slope = np.bincount(gate, times * (1 - p) * inputs[i], GATES)
-                bend = np.bincount(gate, times * p * (1 - p) * inputs[i] ** 2, GATES)
-                weights[:, i] += np.clip(0.5 * slope / (bend + 1), -0.2, 0.2)
-
-        gate = np.minimum(np.log2(seen + 1).astype(np.int64), GATES - 1)
-        mix = weights[gate, 0] * log_odds(hits, seen) + weights[gate, 1] * log_odds(all_hits, all_seen)[:, None]
-        cost -= np.logaddexp(0, -mix)
-        seen = hits
-    return cost / np.log(10)
+VOCABULARY = 1 << 16
+# Only the most frequent words tell contexts apart; all others are one. This bounds the number of contexts.
+BEFORE, BEFORE_THAT = 4096, 256
+# The two latest of the most frequent words tell in which kind of text a decision is made.
+COMMON = 12
+PREDICTORS = 4
+SLOT_BITS = 20
+SLOTS = 1 << SLOT_BITS
+# Slots of a table that are added up together.
+CHUNK = 1 << 14
+PRIOR = 0.4
+GATES = 16
+RATE = 0.02
+# Weights are refined after so many decisions.
+STEP = 1024
+# The start weights are fitted on so many training texts of at most so many bytes.
+FIT_TEXTS, FIT_BYTES = 600, 4000
+# A text has many decisions, so blocks are smaller here than elsewhere.
+BLOCK_BYTES = 1 << 19
+END_OF_TEXT = 0x5AFE5AFE5AFE5AF
+BLANK_BYTE = 32
+
+
+@dataclass
+class Code:
+    """Prefix codes: symbol s has the nodes and bits from starts[s] to starts[s + 1]."""
+
+    starts: np.ndarray
+    nodes: np.ndarray
+    bits: np.ndarray
+
+    def paths(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes and bits of all symbols, one after another, and each symbol's number of them."""
+        first = self.starts[symbols]
+        length = self.starts[symbols + 1] - first
+        at = ranges(first, length)
+        return self.nodes[at], self.bits[at], length
+
+
+def huffman(counts: list[int]) -> Code:
+    """The code that is shortest for symbols that occur as often as `counts` (two symbols at least)."""
+    n = len(counts)
+    parent, side = np.zeros(2 * n - 1, dtype=np.int64), np.zeros(2 * n - 1, dtype=bool)
+    waiting = [(count, symbol) for symbol, count in enumerate(counts)]
+    heapq.heapify(waiting)
+    for node in range(n, 2 * n - 1):
+        (a, left), (b, right) = heapq.heappop(waiting), heapq.heappop(waiting)
+        parent[[left, right]], side[right] = node, True
+        heapq.heappush(waiting, (a + b, node))
+    nodes, bits, starts = [], [], [0]
+    for symbol in range(n):
+        at = symbol
+        while at != 2 * n - 2:
+            nodes.append(parent[at] - n)
+            bits.append(side[at])
+            at = parent[at]
+        starts.append(len(nodes))
+    return Code(np.array(starts), np.array(nodes, dtype=np.uint64), np.array(bits))
+
+
+@dataclass
+class Lexicon:
+    """Frequent words by hash (ascending) with their rank and count, and the codes of words and bytes."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+    counts: np.ndarray
+    words: Code
+    bytes: Code
+
+    @property
+    def escape(self) -> int:
+        return len(self.hashes)
+
+
+@dataclass
+class Decisions:
+    """The decisions of a block's tokens, one text after another: text i has those from starts[i] to starts[i + 1], token j ends at ends[j]."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    slots: list[np.ndarray]
+    bits: np.ndarray
+
+
+def slot(*parts: np.ndarray) -> np.ndarray:
+    """A slot from a context and a node."""
+    h = np.uint64(0)
+    for part in parts:
+        h = (h + part.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed(h) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+
+
+@dataclass
+class Words:
+    """The words of a block: distinct ones, which of them each token is, and the number of words before each text."""
+
+    distinct: pa.Array
+    hashes: np.ndarray
+    tokens: np.ndarray
+    before: np.ndarray
+
+
+def words_of(block: Block) -> Words:
+    words, before = cut(ASCII_LOWER[block.data], ~BLANK, block.starts)
+    coded = words.dictionary_encode()
+    bounds = np.frombuffer(coded.dictionary.buffers()[1], np.int64)[:len(coded.dictionary) + 1]
+    letters = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8)
+    return Words(coded.dictionary, SpanHasher(letters)(bounds[:-1], bounds[1:]).view(np.int64), coded.indices.to_numpy(), before)
+
+
+def symbols_of(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of each distinct word, and those of all tokens with one end per text."""
+    at = np.minimum(np.searchsorted(lexicon.hashes, words.hashes), max(0, len(lexicon.hashes) - 1))
+    known = lexicon.hashes[at] == words.hashes if len(lexicon.hashes) else np.zeros(len(words.hashes), dtype=bool)
+    symbol = np.where(known, lexicon.ranks[at] if len(lexicon.hashes) else 0, lexicon.escape)
+    texts = len(words.before) - 1
+    tokens = np.full(len(words.tokens) + texts, lexicon.escape + 1)
+    tokens[np.arange(len(words.tokens)) + np.repeat(np.arange(texts), np.diff(words.before))] = symbol[words.tokens]
+    return symbol, tokens
+
+
+def surroundings(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For each token, the two latest tokens before it in its text that are among the most frequent words, as one number."""
+    start = np.repeat(firsts[:-1], np.diff(firsts))
+    common = np.flatnonzero(tokens < COMMON)
+    seen = np.searchsorted(common, np.arange(len(tokens)))
+    found = np.zeros(len(tokens), dtype=np.int64)
+    for back in (1, 2):
+        at = common[np.maximum(seen - back, 0)] if len(common) else start
+        found = found * (COMMON + 1) + np.where((seen >= back) & (at >= start), tokens[at] + 1, 0)
+    return found
+
+
+def word_decisions(words: Words, tokens: np.ndarray, lexicon: Lexicon) -> Decisions:
+    firsts = words.before + np.arange(len(words.before))
+    # Rank + 1 of the words before; 0 at the start of a text.
+    past = np.zeros((2, len(tokens)), dtype=np.int64)
+    past[0, 1:], past[1, 2:] = tokens[:-1] + 1, tokens[:-2] + 1
+    past[0, firsts[:-1]] = 0
+    past[1, firsts[:-1]] = 0
+    past[1, np.minimum(firsts[:-1] + 1, len(tokens) - 1)] = 0
+    node, bit, length = lexicon.words.paths(tokens)
+    one = np.repeat(np.minimum(past[0], BEFORE), length)
+    two = np.repeat(np.minimum(past[0], BEFORE_THAT) * (BEFORE_THAT + 1) + np.minimum(past[1], BEFORE_THAT), length)
+    ends = np.concatenate(([0], np.cumsum(length)))
+    around = np.repeat(surroundings(tokens, firsts), length)
+    return Decisions(ends[firsts], ends[1:], [slot(node), slot(node, one), slot(node, two, one), slot(node, around)], bit)
+
+
+def byte_decisions(words: Words, symbol: np.ndarray, tokens: np.ndarray, lexicon: Lexicon) -> Decisions:
+    """The spelling of all words that have no code of their own."""
+    rare = np.flatnonzero(symbol == lexicon.escape)
+    spelled = words.distinct.take(pa.array(rare))
+    bounds = np.frombuffer(spelled.buffers()[1], np.int64)[:len(rare) + 1] + np.arange(len(rare) + 1)
+    letters = np.full(bounds[-1], BLANK_BYTE, dtype=np.int64)
+    inside = np.ones(len(letters), dtype=bool)
+    inside[bounds[1:] - 1] = False
+    letters[inside] = np.frombuffer(spelled.buffers()[2] or b"", np.uint8)
+    place = np.arange(len(letters)) - np.repeat(bounds[:-1], np.diff(bounds))
+    past = np.zeros(len(letters), dtype=np.int64)
+    for back in range(1, 5):
+        past[back:] += np.where(place[back:] >= back, letters[:-back], 0) << (8 * (back - 1))
+    node, bit, length = lexicon.bytes.paths(letters)
+    past = np.repeat(past, length)
+    # Apart from the words' nodes.
+    node = node + np.uint64(1 << 32)
+    slots = [slot(node, past & 0xFFFF), slot(node, past & 0xFFFFFF), slot(node, past)]
+
+    ends = np.concatenate(([0], np.cumsum(length)))[bounds]
+    number = np.zeros(len(symbol), dtype=np.int64)
+    number[rare] = np.arange(len(rare))
+    found = symbol[words.tokens] == lexicon.escape
+    which = number[words.tokens[found]]
+    counts = ends[which + 1] - ends[which]
+    at = ranges(ends[which], counts)
+    before = np.concatenate(([0], np.cumsum(found)))[words.before]
+    around = np.repeat(surroundings(tokens, words.before + np.arange(len(words.before)))[tokens == lexicon.escape], counts)
+    ends = np.concatenate(([0], np.cumsum(counts)))
+    return Decisions(ends[before], ends[1:], [*(s[at] for s in slots), slot(node[at], past[at] & 0xFFFF, around)], bit[at])
+
+
+@dataclass
+class Mixer:
+    """Predictors from the counts (predictors x slots x bit) of training decisions, and the weights that texts start with."""
+
+    counts: np.ndarray
+    weights: np.ndarray
+
+    @cached_property
+    def odds(self) -> list[np.ndarray]:
+        """Log odds of each slot: as counted, and without one decision for 0 or for 1, as a training text would see it without itself."""
+        logs = lambda n: np.log(np.maximum(n, 0) + PRIOR).astype(np.float32)
+        return [np.concatenate((logs(n[:, 1]) - logs(n[:, 0]), logs(n[:, 1]) - logs(n[:, 0] - 1), logs(n[:, 1] - 1) - logs(n[:, 0]))) for n in self.counts]
+
+    @cached_property
+    def confidence(self) -> list[np.ndarray]:
+        """0 to 3 by how often a slot was seen."""
+        return [np.searchsorted([2, 12, 100], n.sum(axis=1), side="right").astype(np.int8) for n in self.counts]
+
+    def costs(self, decisions: Decisions, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each token's decisions, and each text's weights (texts x gates x predictors) at its end."""
+        texts = len(training)
+        weights = np.repeat(self.weights[None], texts, axis=0).reshape(texts * GATES, PREDICTORS)
+        cost = np.zeros(len(decisions.bits) + 1)
+        left, at = np.diff(decisions.starts), decisions.starts[:-1].copy()
+        while len(active := np.flatnonzero(left > 0)):
+            size = np.minimum(left[active], STEP)
+            here = ranges(at[active], size)
+            owner = np.repeat(active, size)
+            bit = decisions.bits[here]
+            slots = [s[here] for s in decisions.slots]
+            apart = np.where(training[owner], 1 + bit, 0) * SLOTS
+            inputs = [odds[apart + s] for odds, s in zip(self.odds, slots)]
+            gate = owner * GATES + self.confidence[1][slots[1]] * 4 + self.confidence[2][slots[2]]
+            chosen = weights[gate]
+            total = sum(chosen[:, k] * x for k, x in enumerate(inputs))
+            missed = 1 / (1 + np.exp(np.where(bit, total, -total)))
+            cost[here + 1] = np.log1p(-np.minimum(missed, 1 - 1e-12))
+            error = np.where(bit, missed, -missed)
+            for k, x in enumerate(inputs):
+                weights[:, k] += np.clip(RATE * np.bincount(gate, error * x, texts * GATES), -0.2, 0.2)
+            left[active] -= size
+            at[active] += size
+        return np.diff(np.cumsum(cost)[decisions.ends], prepend=0.0) / np.log(10), weights.reshape(texts, GATES, PREDICTORS)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(key, n): how often each word's hash occurs in the texts, END_OF_TEXT for the texts, and 0 to 255 for their bytes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            words = words_of(block)
+            keys = np.concatenate((words.hashes, [END_OF_TEXT], np.arange(256)))
+            n = np.concatenate((np.bincount(words.tokens, minlength=len(words.hashes)), [len(words.before) - 1], np.bincount(ASCII_LOWER[block.data], minlength=256)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def lexicon_of(counts: DataFrame, total: int) -> Lexicon:
+    """The most frequent words of the counts that occur more than once; ties go by hash."""
+    word = ~F.col("key").between(0, 255) & (F.col("key") != END_OF_TEXT)
+    top = counts.where(word & (F.col("n") > 1)).orderBy(F.col("n").desc(), "key").limit(VOCABULARY).collect()
+    others = {r["key"]: r["n"] for r in counts.where(~word).collect()}
+    hashes, n = (np.array([r[c] for r in top], dtype=np.int64) for c in ("key", "n"))
+    ends = others.get(END_OF_TEXT, 0)
+    order = np.argsort(hashes)
+    return Lexicon(
+        hashes[order], order, n[order], huffman([*n.tolist(), max(1, total - ends - int(n.sum())), max(1, ends)]), huffman([1 + others.get(b, 0) for b in range(256)]))
+
+
+def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each slot's decisions went to 0 and to 1 in the texts, as predictors x slots x 2."""
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(lexicon)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((PREDICTORS, SLOTS * 2), dtype=np.int64)
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            words = words_of(block)
+            symbol, tokens = symbols_of(words, shared.value)
+            for d in (word_decisions(words, tokens, shared.value), byte_decisions(words, symbol, tokens, shared.value)):
+                for k, slots in enumerate(d.slots):
+                    total[k] += np.bincount(slots * 2 + d.bits, minlength=SLOTS * 2)
+        for number, chunk in enumerate(total.reshape(-1, CHUNK)):
+            if chunk.any():
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.tobytes()], pa.binary())], ["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of the equal chunks that follow each other, one in memory at a time."""
+        current, total = None, None
+        result = lambda: pa.RecordBatch.from_arrays([pa.array([current]), pa.array([total.tobytes()], pa.binary())], ["chunk", "counts"])
+        for batch in batches:
+            for number, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                if number == current:
+                    total = total + counts
+                    continue
+                if current is not None:
+                    yield result()
+                current, total = number, counts
+        if current is not None:
+            yield result()
+
+    schema = "chunk long, counts binary"
+    parts = docs.select("text").mapInArrow(count, schema).repartition("chunk").sortWithinPartitions("chunk").mapInArrow(add, schema)
+    table = np.zeros((PREDICTORS * SLOTS * 2 // CHUNK, CHUNK), dtype=np.int64)
+    for r in materialized(parts, f"{run_folder(spark, 'decision-counts')}/counts").toLocalIterator():
+        table[r["chunk"]] = np.frombuffer(r["counts"], np.int64)
+    return table.reshape(PREDICTORS, SLOTS, 2)
+
+
+@dataclass
+class Costs:
+    """Log10 probabilities of a block's tokens and of the spelling of its rare words, and the weights that its texts ended with."""
+
+    words: Words
+    symbol: np.ndarray
+    tokens: np.ndarray
+    spelled: np.ndarray
+    weights: np.ndarray
+
+
+def costs_of(block: Block, training: np.ndarray, lexicon: Lexicon, mixer: Mixer) -> Costs:
+    words = words_of(block)
+    symbol, tokens = symbols_of(words, lexicon)
+    of_words, w = mixer.costs(word_decisions(words, tokens, lexicon), training)
+    of_bytes, b = mixer.costs(byte_decisions(words, symbol, tokens, lexicon), training)
+    return Costs(words, symbol, of_words, of_bytes, np.concatenate((w, b)))
+
+
+def fitted(mixer: Mixer, docs: DataFrame, lexicon: Lexicon) -> Mixer:
+    """The mixer with the mean weights that a sample of training texts ends with, after three rounds."""
+    sample = docs.where(F.octet_length("text").between(1, FIT_BYTES)).orderBy(F.xxhash64("text"), "text").limit(FIT_TEXTS).select("text").toArrow()
+    for _ in range(3 if sample.num_rows else 0):
+        ends = [costs_of(block, np.ones(len(block.starts) - 1, dtype=bool), lexicon, mixer).weights for block in text_blocks(iter(sample.to_batches()), block_bytes=BLOCK_BYTES)]
+        mixer = Mixer(mixer.counts, np.concatenate(ends).mean(axis=0))
+    return mixer
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
-    """Scores every whole text of (doc_id, text, lang); the model learns from rows where `training` holds.
+    """Scores every whole text of (doc_id, text); the model learns from rows where `training` holds.
 
-    Tokens are the words between blanks, A-Z in lower case, and one end per text. Returns doc_id (long), n_tokens,
-    n_known (tokens that occur in training texts), n_bytes, train_tokens, base_score (log10 probability by the tokens' counts plus
-    one), score (by the mixed predictors) and bits_per_byte. A null text counts as empty and has only its end. Languages are those
-    that language identification finds in the text; it is fitted on the labelled training rows.
+    Tokens are the words between blanks, A-Z in lower case, and one end per text. Returns doc_id, n_tokens, n_known (tokens that
+    occur in training texts), n_bytes, train_tokens, base_score (log10 probability by the tokens' counts plus one), score (by the mixed
+    predictors) and bits_per_byte. Training texts are scored as if each of their decisions had not been counted. The score
+    depends on the texts alone, not on how they are partitioned. A null text counts as empty and has only its end; repeated rows and
+    null ids are scored each; an empty table gives an empty one.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "language-model")
-    shared = spark.sparkContext.broadcast(language_id.fit(docs.where(training)))
-    languages = len(shared.value.languages) + 1
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(text_blocks(batches)):
-            words, before = cut(ASCII_LOWER[block.data], ~BLANK, block.starts)
-            texts = len(before) - 1
-            coded = words.dictionary_encode()
-            bounds = np.frombuffer(coded.dictionary.buffers()[1], np.int64)[:len(coded.dictionary) + 1]
-            letters = np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8)
-            hashes = np.append(SpanHasher(letters)(bounds[:-1], bounds[1:]), END_OF_TEXT)
-            token = np.concatenate((coded.indices.to_numpy(), np.full(texts, len(hashes) - 1)))
-            owner = np.concatenate((np.repeat(np.arange(texts), np.diff(before)), np.arange(texts))).astype("u2")
-            bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            place = np.empty(len(hashes), dtype=np.int32)
-            place[by_bucket] = np.arange(len(hashes))
-            owner = owner[np.argsort(place[token], kind="stable")]
-            times = np.bincount(place[token], minlength=len(hashes))
-            hashes, ends = hashes[by_bucket], np.cumsum(np.bincount(bucket, minlength=buckets))
-            token_ends = np.append(0, np.cumsum(times))[ends]
-            kinds = (languages_of(block) * 2 + block.rows.column("training").to_numpy(zero_copy_only=False)).astype("u2").tobytes()
-            ids = np.stack((block.rows.column("id").to_numpy(), np.diff(block.starts) - 1)).astype("i8").tobytes()
-            rows = {"bucket": [], "hashes": [], "times": [], "owners": [], "ids": []}
-            start = token_start = 0
-            for b, (end, token_end) in enumerate(zip(ends.tolist(), token_ends.tolist())):
-                if end > start:
-                    for name, value in (
-                        ("bucket", b), ("hashes", hashes[start:end].tobytes()), ("times", times[start:end].astype("u4").tobytes()),
-                        ("owners", owner[token_start:token_end].tobytes()), ("ids", b"" if rows["ids"] else ids),
-                    ):
-                        rows[name].append(value)
-                start, token_start = end, token_end
-            n = len(rows["bucket"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part + number] * n, pa.int64()), pa.array(rows["bucket"], pa.int32()), pa.array([kinds] * n, pa.binary()),
-                 *(pa.array(rows[c], pa.binary()) for c in ("hashes", "times", "owners", "ids"))],
-                ["block", "bucket", "kinds", "hashes", "times", "owners", "ids"])
-
-    def languages_of(block) -> np.ndarray:
-        return language_id.languages_of(block, shared.value)[0]
-
-    def code(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
-        hashes, times, owners, kinds = column("hashes", "u8"), column("times", "u4"), column("owners", "u2"), column("kinds", "u2")
-        distinct, word = np.unique(np.concatenate(hashes), return_inverse=True)
-        word = np.repeat(word, np.concatenate(times))
-        kind = np.concatenate([k[o] for k, o in zip(kinds, owners)]).astype(np.int64)
-        language, learned = kind // 2, kind % 2 == 1
-        counts = np.bincount((word * languages + language)[learned], minlength=len(distinct) * languages).reshape(-1, languages)
-        known = counts.sum(axis=1)
-        bits = int(np.count_nonzero(known)).bit_length() + SPARE_BITS
-        codes, code_of = np.unique(distinct >> np.uint64(64 - bits), return_inverse=True)
-        code_counts = np.zeros((len(codes), languages))
-        np.add.at(code_counts, code_of, counts)
-        model = code_costs(codes, code_counts, bits)[code_of[word], language]
-        base = np.log10(known + 1)[word]
-        texts = np.array([len(k) for k in kinds])
-        row = np.repeat(np.cumsum(texts) - texts, [len(o) for o in owners]) + np.concatenate(owners)
-        sums = [np.bincount(row, w, texts.sum()) for w in (None, known[word] > 0, base, model)]
-        cuts = np.concatenate(([0], np.cumsum(texts)))
-        packed = [np.stack([s[a:b] for s in sums]).astype("f8").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        inside = pa.array([counts.sum(axis=0).tolist()] * len(texts), pa.list_(pa.int64()))
-        return pa.table({
-            "block": table["block"], "bucket": table["bucket"], "kinds": table["kinds"], "ids": table["ids"], "sums": pa.array(packed, pa.binary()),
-            "inside": inside, "words": pa.array([int((known > 0).sum())] * len(texts), pa.int64())})
-
-    rows = docs.select("text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(training, F.lit(False)).alias("training"))
-    spread = rows.mapInArrow(deal, "block long, bucket int, kinds binary, hashes binary, times binary, owners binary, ids binary")
-    coded = materialized(
-        spread.groupBy("bucket").applyInArrow(code, "block long, bucket int, kinds binary, ids binary, sums binary, inside array<long>, words long"),
-        f"{folder}/costs")
-    per_bucket = coded.groupBy("bucket").agg(F.any_value("words").alias("words"), F.any_value("inside").alias("inside"))
-    totals = per_bucket.agg(F.sum("words"), *(F.sum(F.col("inside")[i]) for i in range(languages))).first()
-    vocabulary, inside_all = totals[0] or 0, np.array([t or 0 for t in totals[1:]], dtype=np.float64)
-    train_tokens = int(inside_all.sum())
-
-    def add_up(table: pa.Table) -> pa.Table:
-        kinds = np.frombuffer(table["kinds"][0].as_py(), "u2") // 2
-        ids, sizes = np.frombuffer(b"".join(table["ids"].to_pylist()), "i8").reshape(2, -1)
-        tokens, known, base, model = np.zeros((4, len(kinds)))
-        for sums, inside in zip(table["sums"].to_pylist(), table["inside"].to_pylist()):
-            n, k, b, m = np.frombuffer(sums, "f8").reshape(4, -1)
-            to_bucket = np.log10((np.array(inside) + 1) / (inside_all + buckets))[kinds]
-            tokens, known, base, model = tokens + n, known + k, base + b, model + m + n * to_bucket
-        base = base - tokens * np.log10(train_tokens + vocabulary + 1)
-        return pa.table({
-            "doc_id": pa.array(ids, pa.int64(), mask=ids == NO_ID), "n_tokens": tokens.astype("i8"), "n_known": known.astype("i8"), "n_bytes": sizes,
-            "train_tokens": np.full(len(ids), train_tokens), "base_score": base, "score": model})
-
-    added = coded.drop("words", "bucket").groupBy("block").applyInArrow(
-        add_up, "doc_id long, n_tokens long, n_known long, n_bytes long, train_tokens long, base_score double, score double")
-    return added.withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1)))
+    learned = docs.where(training).select("text")
+    counts = materialized(count_words(learned), f"{folder}/words")
+    words_only = counts.where("key NOT BETWEEN 0 AND 255")
+    train_tokens, vocabulary = (int(x or 0) for x in words_only.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    ends = int(words_only.where(F.col("key") == END_OF_TEXT).agg(F.sum("n")).first()[0] or 0)
+    lexicon = lexicon_of(counts, train_tokens)
+    mixer = Mixer(count_decisions(learned, lexicon), np.full((GATES, PREDICTORS), 0.4))
+    mixer = fitted(mixer, learned, lexicon)
+    shared = spark.sparkContext.broadcast((lexicon, Mixer(mixer.counts, mixer.weights)))
+    # Of the words outside the lexicon: how many tokens they are, and the share of new ones among them, estimated by those that occur once.
+    rare_tokens = train_tokens - ends - int(lexicon.counts.sum())
+    new = (words_only.where(F.col("n") == 1).count() + 1) / (rare_tokens + 1)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, mixer = shared.value
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
+            found = costs_of(block, block.rows.column("training").to_numpy(zero_copy_only=False), lexicon, mixer)
+            words, symbol = found.words, found.symbol
+            by_rank = np.zeros(len(lexicon.hashes) + 1, dtype=np.int64)
+            by_rank[lexicon.ranks] = lexicon.counts
+            count = by_rank[np.minimum(symbol, lexicon.escape)]
+            texts, n_words = len(words.before) - 1, np.diff(words.before)
+            owner = np.repeat(np.arange(texts), n_words)
+            sum_of = lambda values: np.bincount(owner, values[words.tokens], texts)
+            rare = symbol[words.tokens] == lexicon.escape
+            rare_ends = np.concatenate(([0], np.cumsum(rare)))[words.before]
+            rare_words = pa.StructArray.from_arrays([pa.array(words.hashes[words.tokens[rare]]), pa.array(found.spelled.astype(np.float32))], ["key", "spelled"])
+            total = np.diff(np.concatenate(([0], np.cumsum(found.tokens)))[words.before + np.arange(texts + 1)])
+            yield pa.RecordBatch.from_arrays([
+                block.rows.column("doc_id"), pa.array(n_words + 1), pa.array(sum_of(count > 0).astype(np.int64) + (ends > 0)), pa.array(np.diff(block.starts) - 1),
+                pa.array(sum_of(np.log10(count + 1)) + np.log10(ends + 1)), pa.array(total),
+                pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), rare_words), block.rows.column("training"),
+            ], ["doc_id", "n_tokens", "n_known", "n_bytes", "logs", "score", "rare", "training"])
+
+    rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    scored = rows.mapInArrow(score, f"doc_id {kind}, n_tokens long, n_known long, n_bytes long, logs double, score double, rare array<struct<key: long, spelled: float>>, training boolean")
+    scored = materialized(scored.withColumn("row_id", F.monotonically_increasing_id()), f"{folder}/scored")
+
+    # A rare word is either known and drawn by its count, or new and drawn by its spelling.
+    others = F.coalesce("n", F.lit(0)) - F.when(F.col("training"), 1).otherwise(0)
+    drawn = F.log10(others * ((1 - new) / max(1, rare_tokens)) + new * F.pow(F.lit(10.0), F.greatest("spelled", F.lit(-300.0))))
+    probability = F.when((others > 0) | (F.col("spelled") > -300), drawn).otherwise(F.col("spelled") + float(np.log10(new)))
+    rare = scored.select("row_id", "training", F.inline("rare")).join(words_only, "key", "left").groupBy("row_id").agg(
+        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"), F.sum(probability).alias("rare_score"))
+    known, logs, total = (F.col(a) + F.coalesce(b, F.lit(0)) for a, b in (("n_known", "rare_known"), ("logs", "rare_logs"), ("score", "rare_score")))
+    return scored.join(rare, "row_id", "left").select(
+        "doc_id", "n_tokens", known.alias("n_known"), "n_bytes", F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (logs - F.col("n_tokens") * float(np.log10(train_tokens + vocabulary + 1))).alias("base_score"), total.alias("score"),
+        (-total * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))

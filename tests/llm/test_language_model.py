@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -6,16 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm.language_id import held_out
-from adpulse.llm.language_model import code_costs, score_texts
+from adpulse.llm.language_model import GATES, PREDICTORS, SLOTS, Decisions, Mixer, huffman, score_texts, slot
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
 
-def test_probabilities_of_all_codes_add_up_to_one():
-    counts = np.random.default_rng(1).zipf(1.5, (256, 3)).clip(max=1000) - 1
-    assert np.allclose((10 ** code_costs(np.arange(256, dtype=np.uint64), counts, 8)).sum(axis=0), 1)
+def test_probabilities_of_all_symbols_add_up_to_one():
+    code = huffman([50, 1, 0, 7, 7, 30, 2])
+    rng = np.random.default_rng(1)
+    mixer = Mixer(rng.integers(0, 50, (PREDICTORS, SLOTS, 2)), rng.normal(0.5, 0.2, (GATES, PREDICTORS)))
+    nodes, bits, length = code.paths(np.arange(7))
+    starts = np.concatenate(([0], np.cumsum(length)))
+    costs, _ = mixer.costs(Decisions(starts, starts[1:], [slot(nodes, np.full(len(nodes), k)) for k in range(PREDICTORS)], bits), np.zeros(7, dtype=bool))
+    assert (10 ** costs).sum() == pytest.approx(1)
+    assert length[0] == min(length) and length[2] == max(length)
 
 
 def test_counts_and_base_scores_of_whole_texts(spark):
@@ -33,12 +39,38 @@ def test_counts_and_base_scores_of_whole_texts(spark):
         assert -math.inf < r["score"] < 0 and r["bits_per_byte"] > 0
 
 
-def test_held_out_texts_are_likelier_than_by_plain_counts(spark):
-    langs = {"en": 0, "de": 7000}  # two made-up languages that share no words
-    texts = [prose(10 + i, 150, 3000) if i % 2 else prose(10 + i, 150, 3000)[::-1] for i in range(300)]
-    docs = documents(spark, texts, langs=list(langs))
-    found = score_texts(docs, ~held_out("doc_id", 7)).where(held_out("doc_id", 7)).agg(F.sum("score"), F.sum("base_score")).first()
-    assert found[0] > found[1]
+def sentences(seed, words):
+    """Made-up text in which every word allows only a few to follow."""
+    rng = random.Random(seed)
+    word, out = 0, []
+    for _ in range(words):
+        word = (word * 7 + rng.choice([1, 2, 5])) % 500
+        out.append("bdfglmnprst"[word % 11] + "aeiou"[word % 5] + "bdfglmnprst"[word // 11 % 11] + "aeiou"[word // 121])
+    return " ".join(out)
+
+
+def test_context_matters_and_unknown_words_cost_their_bytes(spark):
+    rng = random.Random(0)
+    learned = [sentences(i, 150) for i in range(400)]
+    new = [sentences(1000 + i, 150) for i in range(20)]
+    shuffled = [" ".join(rng.sample(t.split(), 150)) for t in new]
+    noise = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(20_000))]
+    docs = documents(spark, learned + new + shuffled + noise)
+    found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") < 400).collect()}
+    total = lambda first, column: sum(found[first + i][column] for i in range(20))
+    assert total(400, "score") > 0.8 * total(400, "base_score")
+    assert total(400, "score") > 0.8 * total(420, "score")
+    assert total(400, "base_score") == pytest.approx(total(420, "base_score"))
+    assert 4 < found[440]["bits_per_byte"] < 12
+
+    # The same rows in other partitions.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {r["doc_id"]: r["score"] for r in score_texts(docs.repartition(5), F.col("doc_id") < 400).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert again == pytest.approx({i: r["score"] for i, r in found.items()}, rel=1e-6)
 
 
 def test_no_training_rows_null_ids_and_empty_tables(spark):
