@@ -38,7 +38,7 @@ SLOTS = 1 << SLOT_BITS
 CHUNK = 1 << 14
 PRIOR = 0.4
 GATES = 16
-RATE = 0.02
+RATE = 0.01
 # Weights are refined after so many decisions.
 STEP = 1024
 # The start weights are fitted on so many training texts of at most so many bytes.
@@ -47,6 +47,8 @@ FIT_TEXTS, FIT_BYTES = 600, 4000
 BLOCK_BYTES = 1 << 19
 END_OF_TEXT = 0x5AFE5AFE5AFE5AF
 BLANK_BYTE = 32
+# The last two, three and four bytes.
+BYTE_MASKS = (0xFFFF, 0xFFFFFF, 0xFFFFFFFF)
 
 
 @dataclass
@@ -111,12 +113,20 @@ class Decisions:
     bits: np.ndarray
 
 
-def slot(*parts: np.ndarray) -> np.ndarray:
-    """A slot from a context and a node."""
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def contexts(*parts: np.ndarray) -> np.ndarray:
+    """One hash for each context that the parts make up."""
     h = np.uint64(0)
     for part in parts:
-        h = (h + part.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed(h) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+        h = (h + part.astype(np.uint64) + np.uint64(1)) * SPREAD
+    return mixed(h)
+
+
+def slot(node: np.ndarray, context: np.ndarray | np.uint64) -> np.ndarray:
+    """The slots of nodes in contexts."""
+    return ((((node + context) * SPREAD) >> np.uint64(64 - SLOT_BITS))).astype(np.int32)
 
 
 @dataclass
@@ -169,11 +179,11 @@ def word_decisions(words: Words, tokens: np.ndarray, lexicon: Lexicon) -> Decisi
     past[1, firsts[:-1]] = 0
     past[1, np.minimum(firsts[:-1] + 1, len(tokens) - 1)] = 0
     node, bit, length = lexicon.words.paths(tokens)
-    one = np.repeat(np.minimum(past[0], BEFORE), length)
-    two = np.repeat(np.minimum(past[0], BEFORE_THAT) * (BEFORE_THAT + 1) + np.minimum(past[1], BEFORE_THAT), length)
+    one = contexts(np.minimum(past[0], BEFORE))
+    two = contexts(*np.minimum(past, BEFORE_THAT))
     ends = np.concatenate(([0], np.cumsum(length)))
-    around = np.repeat(surroundings(tokens, firsts), length)
-    return Decisions(ends[firsts], ends[1:], [slot(node), slot(node, one), slot(node, two, one), slot(node, around)], bit)
+    around = contexts(surroundings(tokens, firsts))
+    return Decisions(ends[firsts], ends[1:], [slot(node, np.uint64(0)), *(slot(node, np.repeat(c, length)) for c in (one, two, around))], bit)
 
 
 def byte_decisions(words: Words, symbol: np.ndarray, tokens: np.ndarray, lexicon: Lexicon) -> Decisions:
@@ -190,10 +200,8 @@ def byte_decisions(words: Words, symbol: np.ndarray, tokens: np.ndarray, lexicon
     for back in range(1, 5):
         past[back:] += np.where(place[back:] >= back, letters[:-back], 0) << (8 * (back - 1))
     node, bit, length = lexicon.bytes.paths(letters)
-    past = np.repeat(past, length)
-    # Apart from the words' nodes.
-    node = node + np.uint64(1 << 32)
-    slots = [slot(node, past & 0xFFFF), slot(node, past & 0xFFFFFF), slot(node, past)]
+    two, three, four = (np.repeat(contexts(past & mask, np.array(len(BYTE_MASKS))), length) for mask in BYTE_MASKS)
+    slots = [slot(node, c) for c in (two, three, four)]
 
     ends = np.concatenate(([0], np.cumsum(length)))[bounds]
     number = np.zeros(len(symbol), dtype=np.int64)
@@ -203,9 +211,9 @@ def byte_decisions(words: Words, symbol: np.ndarray, tokens: np.ndarray, lexicon
     counts = ends[which + 1] - ends[which]
     at = ranges(ends[which], counts)
     before = np.concatenate(([0], np.cumsum(found)))[words.before]
-    around = np.repeat(surroundings(tokens, words.before + np.arange(len(words.before)))[tokens == lexicon.escape], counts)
+    around = np.repeat(contexts(surroundings(tokens, words.before + np.arange(len(words.before)))[tokens == lexicon.escape]), counts)
     ends = np.concatenate(([0], np.cumsum(counts)))
-    return Decisions(ends[before], ends[1:], [*(s[at] for s in slots), slot(node[at], past[at] & 0xFFFF, around)], bit[at])
+    return Decisions(ends[before], ends[1:], [*(s[at] for s in slots), slot(node[at], two[at] + around)], bit[at])
 
 
 @dataclass
@@ -229,27 +237,29 @@ class Mixer:
     def costs(self, decisions: Decisions, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each token's decisions, and each text's weights (texts x gates x predictors) at its end."""
         texts = len(training)
-        weights = np.repeat(self.weights[None], texts, axis=0).reshape(texts * GATES, PREDICTORS)
-        cost = np.zeros(len(decisions.bits) + 1)
-        left, at = np.diff(decisions.starts), decisions.starts[:-1].copy()
-        while len(active := np.flatnonzero(left > 0)):
-            size = np.minimum(left[active], STEP)
-            here = ranges(at[active], size)
-            owner = np.repeat(active, size)
-            bit = decisions.bits[here]
-            slots = [s[here] for s in decisions.slots]
-            apart = np.where(training[owner], 1 + bit, 0) * SLOTS
-            inputs = [odds[apart + s] for odds, s in zip(self.odds, slots)]
-            gate = owner * GATES + self.confidence[1][slots[1]] * 4 + self.confidence[2][slots[2]]
-            chosen = weights[gate]
-            total = sum(chosen[:, k] * x for k, x in enumerate(inputs))
-            missed = 1 / (1 + np.exp(np.where(bit, total, -total)))
-            cost[here + 1] = np.log1p(-np.minimum(missed, 1 - 1e-12))
-            error = np.where(bit, missed, -missed)
-            for k, x in enumerate(inputs):
-                weights[:, k] += np.clip(RATE * np.bincount(gate, error * x, texts * GATES), -0.2, 0.2)
-            left[active] -= size
-            at[active] += size
+        weights = np.repeat(self.weights[None].astype(np.float32), texts, axis=0).reshape(texts * GATES, PREDICTORS)
+        bits, slots, sizes = decisions.bits, decisions.slots, np.diff(decisions.starts)
+        owner = np.repeat(np.arange(texts, dtype=np.int32), sizes)
+        gates = owner * GATES + self.confidence[1][slots[1]] * 4 + self.confidence[2][slots[2]]
+        # Where a training text's own decision is left out.
+        apart = (training[owner] * (bits + np.int32(1))) * np.int32(SLOTS)
+        inputs = np.empty((len(bits), PREDICTORS), dtype=np.float32)
+        for k, s in enumerate(slots):
+            inputs[:, k] = self.odds[k].take(apart + s, mode="clip")
+        # Turned so that a positive sum speaks for what came.
+        inputs *= np.where(bits, np.float32(1), np.float32(-1))[:, None]
+        sums = np.empty(len(bits) + 1, dtype=np.float32)
+        for first in range(0, int(sizes.max(initial=0)), STEP):
+            active = np.flatnonzero(sizes > first)
+            here = ranges(decisions.starts[active] + first, np.minimum(sizes[active] - first, STEP))
+            x, gate = inputs.take(here, axis=0), gates.take(here)
+            total = np.einsum("ij,ij->i", x, weights.take(gate, axis=0))
+            sums[here + 1] = total
+            missed = 1 / (1 + np.exp(np.minimum(total, 60)))
+            for k in range(PREDICTORS):
+                weights[:, k] += np.clip(RATE * np.bincount(gate, missed * x[:, k], texts * GATES), -0.2, 0.2)
+        cost = -np.log1p(np.exp(np.minimum(-sums, 60))).astype(np.float64)
+        cost[0] = 0
         return np.diff(np.cumsum(cost)[decisions.ends], prepend=0.0) / np.log(10), weights.reshape(texts, GATES, PREDICTORS)
 
 
@@ -288,9 +298,9 @@ def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
         for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             words = words_of(block)
             symbol, tokens = symbols_of(words, shared.value)
-            for d in (word_decisions(words, tokens, shared.value), byte_decisions(words, symbol, tokens, shared.value)):
-                for k, slots in enumerate(d.slots):
-                    total[k] += np.bincount(slots * 2 + d.bits, minlength=SLOTS * 2)
+            both = word_decisions(words, tokens, shared.value), byte_decisions(words, symbol, tokens, shared.value)
+            for k in range(PREDICTORS):
+                total[k] += np.bincount(np.concatenate([d.slots[k] * 2 + d.bits for d in both]), minlength=SLOTS * 2)
         for number, chunk in enumerate(total.reshape(-1, CHUNK)):
             if chunk.any():
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.tobytes()], pa.binary())], ["chunk", "counts"])

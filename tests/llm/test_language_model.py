@@ -19,7 +19,7 @@ def test_probabilities_of_all_symbols_add_up_to_one():
     mixer = Mixer(rng.integers(0, 50, (PREDICTORS, SLOTS, 2)), rng.normal(0.5, 0.2, (GATES, PREDICTORS)))
     nodes, bits, length = code.paths(np.arange(7))
     starts = np.concatenate(([0], np.cumsum(length)))
-    costs, _ = mixer.costs(Decisions(starts, starts[1:], [slot(nodes, np.full(len(nodes), k)) for k in range(PREDICTORS)], bits), np.zeros(7, dtype=bool))
+    costs, _ = mixer.costs(Decisions(starts, starts[1:], [slot(nodes, np.uint64(k)) for k in range(PREDICTORS)], bits), np.zeros(7, dtype=bool))
     assert (10 ** costs).sum() == pytest.approx(1)
     assert length[0] == min(length) and length[2] == max(length)
 
