@@ -1,14 +1,19 @@
 """Log probability of texts by online logistic mixing of bit predictors.
 
 A text is a row of binary decisions. Frequent words have Huffman codes by how often
-they occur; a rarer word is an escape code and then its bytes, each with a code of its
-own, so every text has a probability, known or not. Several predictors judge each decision from
-hashed contexts: for words the code so far, also with the word before, and also with the two
-before, and with the latest very frequent words; for bytes with the last two to four bytes. Their log odds are added with weights. A gate, how much the longer
-contexts have been seen, picks the set of weights. They start alike for every text and are refined along it by what it turned out to be.
-
-How often each decision went which way is counted by Spark over all training texts, in tables of fixed size. Words are
-counted exactly, however many there are, and a rare word that is known is also predicted by its count.
+they occur. A rarer word is an escape code and then its bytes, each with a code of
+its own, so every text has a probability, known or not.
+
+Several predictors judge each decision from hashed contexts. For words these are the
+code so far alone, with the word before, with the two words before, and with the latest very
+frequent words; for bytes they are the last two, three and four bytes. Their log odds are
+added with weights. A gate, how much the longer contexts have been seen, picks the set of
+weights. All texts start with the same weights, which are refined along each text by what
+it turned out to be.
+
+How often each decision went which way is counted by Spark over all training texts, in
+tables of fixed size. Words are counted exactly, however many there are, and a rare word
+that is known is also predicted by its count.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from adpulse.llm.text_blocks import ASCII_LOWER, BLANK, Block, SpanHasher, cut, mixed, ranges, text_blocks
 from adpulse.sinks.workspace import materialized, run_folder
 
-VOCABULARY = 1 << 16
+VOCABULARY = 1 << 18
 # Only the most frequent words tell contexts apart; all others are one. This bounds the number of contexts.
 BEFORE, BEFORE_THAT = 4096, 256
 # The two latest of the most frequent words tell in which kind of text a decision is made.
@@ -77,15 +82,18 @@ def huffman(counts: list[int]) -> Code:
         (a, left), (b, right) = heapq.heappop(waiting), heapq.heappop(waiting)
         parent[[left, right]], side[right] = node, True
         heapq.heappush(waiting, (a + b, node))
-    nodes, bits, starts = [], [], [0]
-    for symbol in range(n):
-        at = symbol
-        while at != 2 * n - 2:
-            nodes.append(parent[at] - n)
-            bits.append(side[at])
-            at = parent[at]
-        starts.append(len(nodes))
-    return Code(np.array(starts), np.array(nodes, dtype=np.uint64), np.array(bits))
+    # All symbols climb to the root together, one node a round.
+    symbol = at = np.arange(n)
+    climbed = []
+    while len(at):
+        climbed.append((symbol, parent[at] - n, side[at]))
+        at = parent[at]
+        below = at < 2 * n - 2
+        symbol, at = symbol[below], at[below]
+    symbol, nodes, bits = map(np.concatenate, zip(*climbed))
+    order = np.argsort(symbol, kind="stable")
+    starts = np.concatenate(([0], np.cumsum(np.bincount(symbol, minlength=n))))
+    return Code(starts, nodes[order].astype(np.uint64), bits[order])
 
 
 @dataclass
@@ -246,18 +254,18 @@ class Mixer:
         inputs = np.empty((len(bits), PREDICTORS), dtype=np.float32)
         for k, s in enumerate(slots):
             inputs[:, k] = self.odds[k].take(apart + s, mode="clip")
-        # Turned so that a positive sum speaks for what came.
-        inputs *= np.where(bits, np.float32(1), np.float32(-1))[:, None]
-        sums = np.empty(len(bits) + 1, dtype=np.float32)
+        # A sum times its sign is positive if it speaks for what came.
+        signs = bits * np.float32(2) - np.float32(1)
+        sums = np.zeros(len(bits) + 1, dtype=np.float32)
         for first in range(0, int(sizes.max(initial=0)), STEP):
             active = np.flatnonzero(sizes > first)
             here = ranges(decisions.starts[active] + first, np.minimum(sizes[active] - first, STEP))
-            x, gate = inputs.take(here, axis=0), gates.take(here)
-            total = np.einsum("ij,ij->i", x, weights.take(gate, axis=0))
+            x, gate, sign = inputs.take(here, axis=0), gates.take(here), signs.take(here)
+            total = np.einsum("ij,ij->i", x, weights.take(gate, axis=0)) * sign
             sums[here + 1] = total
-            missed = 1 / (1 + np.exp(np.minimum(total, 60)))
+            error = sign / (1 + np.exp(np.minimum(total, 60)))
             for k in range(PREDICTORS):
-                weights[:, k] += np.clip(RATE * np.bincount(gate, missed * x[:, k], texts * GATES), -0.2, 0.2)
+                weights[:, k] += np.clip(RATE * np.bincount(gate, error * x[:, k], texts * GATES), -0.2, 0.2)
         cost = -np.log1p(np.exp(np.minimum(-sums, 60))).astype(np.float64)
         cost[0] = 0
         return np.diff(np.cumsum(cost)[decisions.ends], prepend=0.0) / np.log(10), weights.reshape(texts, GATES, PREDICTORS)
@@ -279,9 +287,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 def lexicon_of(counts: DataFrame, total: int) -> Lexicon:
     """The most frequent words of the counts that occur more than once; ties go by hash."""
     word = ~F.col("key").between(0, 255) & (F.col("key") != END_OF_TEXT)
-    top = counts.where(word & (F.col("n") > 1)).orderBy(F.col("n").desc(), "key").limit(VOCABULARY).collect()
+    top = counts.where(word & (F.col("n") > 1)).orderBy(F.col("n").desc(), "key").limit(VOCABULARY).toArrow()
     others = {r["key"]: r["n"] for r in counts.where(~word).collect()}
-    hashes, n = (np.array([r[c] for r in top], dtype=np.int64) for c in ("key", "n"))
+    hashes, n = (top.column(c).to_numpy() for c in ("key", "n"))
     ends = others.get(END_OF_TEXT, 0)
     order = np.argsort(hashes)
     return Lexicon(
