@@ -69,7 +69,7 @@ class Code:
         first = self.starts[symbols]
         length = self.starts[symbols + 1] - first
         at = ranges(first, length)
-        return self.nodes[at], self.bits[at], length
+        return self.nodes[at].astype(np.uint64), self.bits[at], length
 
 
 def huffman(counts: list[int]) -> Code:
@@ -93,7 +93,7 @@ def huffman(counts: list[int]) -> Code:
     symbol, nodes, bits = map(np.concatenate, zip(*climbed))
     order = np.argsort(symbol, kind="stable")
     starts = np.concatenate(([0], np.cumsum(np.bincount(symbol, minlength=n))))
-    return Code(starts, nodes[order].astype(np.uint64), bits[order])
+    return Code(starts, nodes[order].astype(np.uint32), bits[order])
 
 
 @dataclass
@@ -311,7 +311,7 @@ def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
                 total[k] += np.bincount(np.concatenate([d.slots[k] * 2 + d.bits for d in both]), minlength=SLOTS * 2)
         for number, chunk in enumerate(total.reshape(-1, CHUNK)):
             if chunk.any():
-                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.tobytes()], pa.binary())], ["chunk", "counts"])
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.astype(np.int32).tobytes()], pa.binary())], ["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums of the equal chunks that follow each other, one in memory at a time."""
@@ -319,7 +319,7 @@ def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
         result = lambda: pa.RecordBatch.from_arrays([pa.array([current]), pa.array([total.tobytes()], pa.binary())], ["chunk", "counts"])
         for batch in batches:
             for number, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.int64)
+                counts = np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
                 if number == current:
                     total = total + counts
                     continue
@@ -334,7 +334,9 @@ def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     table = np.zeros((PREDICTORS * SLOTS * 2 // CHUNK, CHUNK), dtype=np.int64)
     for r in materialized(parts, f"{run_folder(spark, 'decision-counts')}/counts").toLocalIterator():
         table[r["chunk"]] = np.frombuffer(r["counts"], np.int64)
-    return table.reshape(PREDICTORS, SLOTS, 2)
+    # The counts are stored, so no task needs the lexicon again.
+    shared.destroy()
+    return table.reshape(PREDICTORS, SLOTS, 2).astype(np.float32)
 
 
 @dataclass
