@@ -72,11 +72,6 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs of non-blank bytes) of a block."""
-    return runs(~BLANK[data])
-
-
 def cut(data: np.ndarray, in_word: np.ndarray, starts: np.ndarray, breaks: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts of a block, one after another, and the number of words before each text.
 
