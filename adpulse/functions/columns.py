@@ -80,10 +80,6 @@ def is_managed(callback_url: str | Column) -> Column:
     return col(callback_url).ilike(MANAGED_CURRENCY_PATTERN)
 
 
-def blank_or_null(c: str | Column) -> Column:
-    return col(c).isNull() | (col(c) == F.lit(""))
-
-
 def present(c: str | Column) -> Column:
     """Neither null nor the empty string."""
     return col(c).isNotNull() & (col(c) != F.lit(""))

@@ -23,12 +23,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/adpulse/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Let DataFrame.checkpoint() write under the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/adpulse/rdd-checkpoints")
-
-
 def materialized(df: DataFrame, path: str) -> DataFrame:
     """Compute `df` once into Parquet at `path` and read it back.
 
