@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.columns import IMPRESSION_SOURCES, spend, utc_date_of
 from adpulse.operators.sizing import bounded_broadcast
-from adpulse.sinks.workspace import materialized, run_folder
+from adpulse.sinks.workspace import materialized, run_folder, stored_so_far
 
 STORED = "offer_id string, impressions long, conversions long, spend double, computed_from string, event_day date"
 
@@ -30,7 +29,7 @@ def refresh_offer_yield(spark: SparkSession, ad_views: DataFrame, ad_actions: Da
     events = counted_events(ad_views, ad_actions)
     print_of = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64("offer_id", "view", F.coalesce("advertiser_amount", F.lit(1 << 62))).cast("decimal(20,0)")))
     now = events.groupBy("event_day").agg(print_of.alias("computed_from"))
-    before = stored_report(spark, out).select(F.col("event_day").alias("old_day"), F.col("computed_from").alias("old")).distinct()
+    before = stored_so_far(spark, out, STORED).select(F.col("event_day").alias("old_day"), F.col("computed_from").alias("old")).distinct()
     days = now.join(before, F.col("event_day").eqNullSafe(F.col("old_day")), "full")
     changed = materialized(
         days.where(~F.col("computed_from").eqNullSafe(F.col("old"))).select(F.coalesce("event_day", "old_day").alias("changed_day"), "computed_from"),
@@ -41,16 +40,6 @@ def refresh_offer_yield(spark: SparkSession, ad_views: DataFrame, ad_actions: Da
     # A day without rows gets one without counts, so that its old rows are replaced too.
     gone = changed.where("computed_from IS NULL").select(F.col("changed_day").alias("event_day"))
     fresh.unionByName(gone, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(out)
-    return stored_report(spark, out).where("computed_from IS NOT NULL").join(
+    return stored_so_far(spark, out, STORED).where("computed_from IS NOT NULL").join(
         bounded_broadcast(changed.select("changed_day", F.lit(True).alias("refreshed"))), F.col("event_day").eqNullSafe(F.col("changed_day")), "left",
     ).select("event_day", "offer_id", "impressions", "conversions", "spend", F.coalesce("refreshed", F.lit(False)).alias("refreshed"))
-
-
-def stored_report(spark: SparkSession, out: str) -> DataFrame:
-    """What earlier runs stored at `out`; no rows before the first run."""
-    try:
-        return spark.read.schema(STORED).parquet(out)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED)

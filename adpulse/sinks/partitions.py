@@ -6,6 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Partition column of logs that keep their own day column in the rows.
+FOLDER_DAY = "folder_day"
 
 
 def partition_path(root: str, column: str, value) -> str:
@@ -36,3 +40,19 @@ def partition_counts(spark: SparkSession, root: str, column: str, schema=None) -
     if schema is not None:
         r = r.schema(schema)
     return r.parquet(root).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def store_by_day(df: DataFrame, day: str, root: str) -> None:
+    """Store a log under a new `root` in one folder per day; rows whose `day` is no date share the folder `none`.
+
+    The folder `none` always exists, so that a log without rows can be read too.
+    """
+    replace_partition(df.limit(0), root, FOLDER_DAY, "none")
+    folder = F.coalesce(F.col(day).try_cast("date").cast("string"), F.lit("none"))
+    df.withColumn(FOLDER_DAY, folder).write.mode("append").partitionBy(FOLDER_DAY).parquet(root)
+
+
+def day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A log stored by `store_by_day`, with the folder's name as text, as it was written."""
+    fields = [f for f in spark.read.parquet(root).schema if f.name != FOLDER_DAY]
+    return spark.read.schema(StructType(fields).add(FOLDER_DAY, "string")).parquet(root)
