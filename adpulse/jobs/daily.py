@@ -23,6 +23,10 @@ from adpulse.sinks.workspace import shared_dir
 from adpulse.sources.tables import Tables
 
 DEFAULT_DAY = "2026-03-10"
+# What the reports of a day use of its logs; only these columns are kept while the reports are written.
+REQUEST_COLUMNS = ("tracking_id", "exp_label", "control_test")
+V1_COLUMNS = ("ad_viewid", "udid", "primary_offerid", "exact_match_personaid", "pval_confidence_score", "is_offer_persona_targeted", "date")
+V2_COLUMNS = ("etl_date", "avi", "udid", "offer_id", "accepted", "device_persona", "offer_persona", "publisher_app_id")
 
 
 def _date(day) -> dt.date:
@@ -63,8 +67,8 @@ def store_day_outputs(
 def daily_v1_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     d = _date(day)
-    req = t.ad_requests.where(F.col("day") == d.isoformat())
-    dec = t.persona_decisions.where(F.col("date") == d.isoformat())
+    req = t.ad_requests.where(F.col("day") == d.isoformat()).select(*REQUEST_COLUMNS)
+    dec = t.persona_decisions.where(F.col("date") == d.isoformat()).select(*V1_COLUMNS)
     offers = t.offers
     reports = {
         "v1_accepted_requests": lambda: acc.v1_accepted_requests(dec, offers),
@@ -78,7 +82,7 @@ def daily_v1_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: st
 def daily_v1_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     d = _date(day)
-    dec = t.persona_decisions.where(F.col("date") == d.isoformat())
+    dec = t.persona_decisions.where(F.col("date") == d.isoformat()).select(*V1_COLUMNS)
     views = t.ad_views.where(F.col("day") == F.lit(d))
     actions = t.ad_actions.where(F.col("day") == F.lit(d))
     offers = t.offers
@@ -92,7 +96,7 @@ def daily_v1_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str
 def daily_v2_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     d = _date(day)
-    dec = t.targeting_decisions.where(F.col("etl_date") == d.isoformat())
+    dec = t.targeting_decisions.where(F.col("etl_date") == d.isoformat()).select(*V2_COLUMNS)
     offers = t.offers
     reports = {
         "v2_accept_overall": lambda: acc.v2_accept_overall(dec, offers),
@@ -104,7 +108,7 @@ def daily_v2_accept_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: st
 def daily_v2_yield_job(spark: SparkSession, root: str, day=DEFAULT_DAY, out: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     d = _date(day)
-    dec = t.targeting_decisions.where(F.col("etl_date") == d.isoformat())
+    dec = t.targeting_decisions.where(F.col("etl_date") == d.isoformat()).select(*V2_COLUMNS)
     views = t.ad_views.where(F.col("day") == F.lit(d))
     actions = t.ad_actions.where(F.col("day") == F.lit(d))
     offers = t.offers

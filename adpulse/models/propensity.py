@@ -5,11 +5,13 @@ vector (FeatureHasher), so the feature space does not grow with the number of
 apps, offers or devices. Rows are split into training and held-out sets by a
 hash of the request id, which keeps every copy of a request on one side and
 gives the same split on every recomputation. The result is one row of
-held-out and training metrics per split.
+held-out and training metrics per split, with the folder of the fitted pipeline:
+`PipelineModel.load(path).transform(rows)` predicts for new feature rows.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.columns import persona_ids
+from adpulse.sinks.workspace import run_folder
 from adpulse.sources.tables import read_table
 
 HASH_FEATURES = 1 << 18
@@ -53,6 +56,8 @@ def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], mod
     try:
         train = data.where(~F.col("held_out"))
         model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0).fit(train)
+        path = run_folder(spark, f"models/{model_name}")
+        PipelineModel([hasher, model]).save(path)
         scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
         evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
         eps = 1e-15
@@ -69,12 +74,12 @@ def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], mod
             both_classes = 0.0 < m["positive_rate"] < 1.0
             auc = evaluator.evaluate(part) if both_classes else None
             split = "held_out" if m["held_out"] else "train"
-            out.append((model_name, split, m["rows"], m["positive_rate"], m["accuracy"], m["log_loss"], auc))
+            out.append((model_name, split, m["rows"], m["positive_rate"], m["accuracy"], m["log_loss"], auc, path))
     finally:
         data.unpersist()
     return spark.createDataFrame(
         out,
-        "model string, split string, rows bigint, positive_rate double, accuracy double, log_loss double, auc double",
+        "model string, split string, rows bigint, positive_rate double, accuracy double, log_loss double, auc double, model_path string",
     )
 
 

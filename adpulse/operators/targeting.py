@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.columns import persona_ids, persona_match, present, ratio
 from adpulse.operators.sizing import bounded_broadcast
+from adpulse.sinks.workspace import materialized, run_folder
 
 
 def is_persona_only(prefix: str = "") -> F.Column:
@@ -142,25 +143,29 @@ def persona_reach(decisions: DataFrame, offers: DataFrame, match: str = "substri
     requests sums, over the pairs, the distinct (ad_view_id, udid) requests logged
     under p for any persona-only offer; a repeated snapshot row adds twice.
 
-    Both sides are reduced before pairing, and the pairing is an equi-join on the
-    persona text, so no offer x persona product is ever built.
+    The log is read once, for the distinct requests of every offer and every persona; these
+    counts are stored. The pairing is an equi-join on the persona text, so no offer x persona
+    product is ever built.
     """
     po = persona_only_offers(offers)
     j = decisions.join(bounded_broadcast(po.select("offer_id").distinct()), "offer_id", "left_semi")
 
-    accepted = (
-        j.select("offer_id", "ad_view_id", "udid")
-        .distinct()
-        .groupBy("offer_id")
-        .agg(F.count("ad_view_id").alias("accepted"))
+    # Each decision counts for its offer and for its persona.
+    sides = F.array(
+        F.struct(F.lit("offer").alias("side"), F.col("offer_id").alias("name")),
+        F.struct(F.lit("persona").alias("side"), F.col("persona_id").cast("string").alias("name")),
     )
-    per_persona = (
-        j.where(F.col("persona_id").isNotNull() & F.col("ad_view_id").isNotNull())
-        .select(F.col("persona_id").cast("string").alias("persona_text"), "ad_view_id", "udid")
+    counts = (
+        j.select(F.inline(sides), "ad_view_id", "udid")
+        .where("name IS NOT NULL")
         .distinct()
-        .groupBy("persona_text")
-        .agg(F.count(F.lit(1)).alias("requests_p"))
+        .groupBy("side", "name")
+        .agg(F.count("ad_view_id").alias("requests"))
     )
+    counts = materialized(counts, run_folder(decisions.sparkSession, "persona-reach"))
+    accepted = counts.where("side = 'offer'").select(F.col("name").alias("offer_id"), F.col("requests").alias("accepted"))
+    per_persona = counts.where("side = 'persona' AND requests > 0").select(
+        F.col("name").alias("persona_text"), F.col("requests").alias("requests_p"))
     if match == "substring":
         candidates = persona_substrings("personas")
     elif match == "exact":

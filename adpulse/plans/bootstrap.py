@@ -53,30 +53,27 @@ def device_counts(views: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def cvr_bootstrap(views: DataFrame, actions: DataFrame, replicates: int = REPLICATES, seed: int = SEED, level: float = LEVEL) -> DataFrame:
-    per_device = device_counts(views, actions)
-    point = per_device.groupBy("offer_id").agg(
-        F.sum("impressions").alias("impressions"), F.sum("conversions").alias("conversions"),
-        F.count(F.lit(1)).alias("devices"),
-    )
-    reps = per_device.select("offer_id", "udid", "impressions", "conversions",
-                             F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b"))
-    w = poisson_weight(hash_uniform(F.col("udid"), F.col("b"), F.lit(seed)))
+    """Conversion rate per offer with its interval. Replicate -1 weighs every device once: it gives the plain totals in the same pass."""
+    plain = F.col("b") == -1
+    reps = device_counts(views, actions).select("offer_id", "udid", "impressions", "conversions",
+                                                F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("b"))
+    w = F.when(plain, F.lit(1)).otherwise(poisson_weight(hash_uniform(F.col("udid"), F.col("b"), F.lit(seed))))
     per_rep = (
         reps.withColumn("w", w)
         .groupBy("offer_id", "b")
-        .agg(F.sum(F.col("w") * F.col("impressions")).alias("n"), F.sum(F.col("w") * F.col("conversions")).alias("x"))
-        .withColumn("cvr_b", ratio("x", "n"))
+        .agg(F.sum(F.col("w") * F.col("impressions")).alias("n"), F.sum(F.col("w") * F.col("conversions")).alias("x"), F.count(F.lit(1)).alias("devices"))
+        .withColumn("cvr_b", F.when(~plain, ratio("x", "n")))
     )
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = per_rep.where(F.col("cvr_b").isNotNull()).groupBy("offer_id").agg(
+    return per_rep.groupBy("offer_id").agg(
+        *[F.max(F.when(plain, F.col(total))).alias(name) for total, name in (("n", "impressions"), ("x", "conversions"), ("devices", "devices"))],
         F.percentile("cvr_b", F.array(F.lit(lo), F.lit(hi))).alias("q"),
-        F.count(F.lit(1)).alias("replicates"),
-    )
-    return point.join(ci, "offer_id", "left").select(
+        F.count("cvr_b").alias("replicates"),
+    ).select(
         "offer_id", "devices", "impressions", "conversions",
         ratio("conversions", "impressions").alias("cvr"),
         F.col("q")[0].alias("cvr_low"), F.col("q")[1].alias("cvr_high"),
-        F.coalesce("replicates", F.lit(0).cast("long")).alias("replicates"),
+        "replicates",
     )
 
 

@@ -25,6 +25,7 @@ from adpulse.operators.experiments import (
     raw_decision_counts,
 )
 from adpulse.operators.targeting import v1_decisions, v2_decisions, valid_v2_decisions
+from adpulse.sinks.workspace import materialized, run_folder
 
 BUCKETS = tuple(str(b) for b in range(10))
 
@@ -94,12 +95,12 @@ def bucket_balance_check(ad_requests: DataFrame) -> DataFrame:
         F.col("user_type").isin("new", "old") & F.col("control_test").isin(*BUCKETS)
     )
     devices = r.groupBy("user_type", "control_test").agg(F.count_distinct("udid").alias("devices"))
-    grid = (
-        r.select("user_type").distinct()
-        .select("user_type", F.explode(F.array(*[F.lit(b) for b in BUCKETS])).alias("control_test"))
-    )
-    full = grid.join(devices, ["user_type", "control_test"], "left").withColumn(
-        "devices", F.coalesce("devices", F.lit(0).cast("long"))
+    # Buckets without lines count 0 devices.
+    by_bucket = F.map_from_entries(F.collect_list(F.struct("control_test", "devices"))).alias("by_bucket")
+    full = (
+        devices.groupBy("user_type").agg(by_bucket)
+        .select("user_type", "by_bucket", F.explode(F.array(*[F.lit(b) for b in BUCKETS])).alias("control_test"))
+        .withColumn("devices", F.coalesce(F.try_element_at("by_bucket", "control_test"), F.lit(0).cast("long")))
     )
     per_type = Window.partitionBy("user_type")
     n = F.sum("devices").over(per_type)
@@ -120,6 +121,7 @@ def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions
     on (ad_view_id, udid, offer_id). A key sits in one arm per distinct label, so
     the join emits at most one row per event and arm label. With by_day, events
     are split by their partition day and requests are counted over all days.
+    R is stored for the run, so both logs are read and joined once.
     """
     arms = ("user_type", "targeting_version", "control_type")
     r = (
@@ -127,6 +129,7 @@ def arm_yield(targeting_decisions, ad_requests, arm_lookup, ad_views, ad_actions
         .select("ad_view_id", "udid", "offer_id", *arms)
         .distinct()
     )
+    r = materialized(r, run_folder(r.sparkSession, "labelled-requests"))
     requests = r.groupBy(*arms).agg(F.count_distinct("ad_view_id").alias("requests"))
     weights = r.where(
         F.col("ad_view_id").isNotNull() & F.col("udid").isNotNull() & F.col("offer_id").isNotNull()
@@ -162,7 +165,10 @@ def two_sided_p_value(z: F.Column) -> F.Column:
 
 
 def arm_lift_test(arm_yield_df: DataFrame) -> DataFrame:
-    """Two-proportion z-test of conversion rate, test against control, per user type."""
+    """Two-proportion z-test of conversion rate, test against control, per user type.
+
+    z and p_value are null where the pooled rate is 0, 1 or more (a view can convert repeatedly), which leaves no variance.
+    """
     is_test = F.col("control_type") == "test"
     is_control = F.col("control_type") == "control"
     j0 = arm_yield_df.groupBy("user_type").agg(
@@ -177,8 +183,8 @@ def arm_lift_test(arm_yield_df: DataFrame) -> DataFrame:
     p1 = F.col("x1") / F.col("n1")
     p0 = F.col("x0") / F.col("n0")
     p = (F.col("x0") + F.col("x1")) / (F.col("n0") + F.col("n1"))
-    se = F.sqrt(p * (1 - p) * (1 / F.col("n0") + 1 / F.col("n1")))
-    z = F.try_divide(p1 - p0, F.when(se > 0, se))
+    variance = p * (1 - p) * (1 / F.col("n0") + 1 / F.col("n1"))
+    z = (p1 - p0) / F.when(variance > 0, F.sqrt(variance))
     p_value = two_sided_p_value(F.col("z"))
     return (
         j.select(

@@ -112,6 +112,25 @@ def test_acceptance_model_beats_chance_on_held_out_rows(spark, data_dir):
     assert m["held_out"].auc > 0.8
 
 
+def test_stored_conversion_model_predicts(spark, data_dir):
+    from pyspark.ml import PipelineModel
+
+    root = os.path.join(data_dir, "sf0.01")
+    m = {r.split: r for r in propensity.conversion_propensity_model(spark, root).collect()}
+    rows = propensity.conversion_features(read_table(spark, root, "ad_views"), read_table(spark, root, "ad_actions")).where("held_out")
+    predicted = PipelineModel.load(m["held_out"].model_path).transform(rows)
+    assert predicted.where("(prediction = 1) = (label = 1)").count() == round(m["held_out"].accuracy * m["held_out"].rows)
+    assert m["held_out"].auc > 0.5
+
+
+def test_lift_without_variance_is_null(spark):
+    from adpulse.plans.experiment_reports import arm_lift_test
+
+    arms = spark.createDataFrame([("new", "test", 10, 15), ("new", "control", 10, 12), ("old", "test", 10, 0), ("old", "control", 10, 0)],
+                                 "user_type string, control_type string, impressions long, conversions long")
+    assert {(r.z, r.p_value) for r in arm_lift_test(arms).collect()} == {(None, None)}
+
+
 def test_lift_test_matches_direct_formula(spark, data_dir):
     from adpulse.jobs import reports
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from adpulse.jobs import reports
+from adpulse.plans import bootstrap
 
 PYTHON_FREE = [
     "v2_yield_by_offer", "v1_yield_overall", "v2_accept_overall", "v1_accept_by_offer", "ab_v2_decisions",
@@ -64,3 +65,18 @@ def test_lookup_join_gives_the_plain_join_on_every_path(spark):
     for hot_keys, max_hot in ((None, 10), (hot, 10), (hot, 1), (empty, 10)):
         got = lookup_join(big, small, "k", hot_keys, max_hot=max_hot)
         assert sorted(map(tuple, got.select("k", "v", "name").collect())) == want
+
+
+@pytest.mark.parametrize("name, log, scans", [
+    ("bucket_balance_check", "ad_requests", 1), ("offer_cvr_bootstrap", "ad_views", 1), ("offer_cvr_bootstrap", "ad_actions", 1),
+    # What these need of the log has been stored when the plan is made.
+    ("v1_accept_by_offer", "persona_decisions", 0), ("arm_yield", "ad_requests", 0), ("arm_yield", "targeting_decisions", 0), ("arm_yield", "ad_views", 1),
+])
+def test_no_log_is_scanned_twice(spark, data_dir, name, log, scans):
+    report = getattr(reports, name, None) or getattr(bootstrap, name)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        p = plan(report(spark, os.path.join(data_dir, "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert p.count(f"/{log}.parquet]") == scans
