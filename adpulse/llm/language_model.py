@@ -134,7 +134,10 @@ def contexts(*parts: np.ndarray) -> np.ndarray:
 
 def slot(node: np.ndarray, context: np.ndarray | np.uint64) -> np.ndarray:
     """The slots of nodes in contexts."""
-    return ((((node + context) * SPREAD) >> np.uint64(64 - SLOT_BITS))).astype(np.int32)
+    h = node + context
+    h *= SPREAD
+    h >>= np.uint64(64 - SLOT_BITS)
+    return h.astype(np.int32)
 
 
 @dataclass
@@ -245,30 +248,34 @@ class Mixer:
     def costs(self, decisions: Decisions, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability of each token's decisions, and each text's weights (texts x gates x predictors) at its end."""
         texts = len(training)
-        weights = np.repeat(self.weights[None].astype(np.float32), texts, axis=0).reshape(texts * GATES, PREDICTORS)
+        # One row per predictor, text and gate, so that each predictor's numbers lie together.
+        weights = np.repeat(self.weights.T[:, None].astype(np.float32), texts, axis=1)
         bits, slots, sizes = decisions.bits, decisions.slots, np.diff(decisions.starts)
-        owner = np.repeat(np.arange(texts, dtype=np.int32), sizes)
-        gates = owner * GATES + self.confidence[1][slots[1]] * 4 + self.confidence[2][slots[2]]
+        gates = self.confidence[1].take(slots[1], mode="clip") * np.int8(4) + self.confidence[2].take(slots[2], mode="clip")
         # Where a training text's own decision is left out.
-        apart = (training[owner] * (bits + np.int32(1))) * np.int32(SLOTS)
-        inputs = np.empty((len(bits), PREDICTORS), dtype=np.float32)
-        for k, s in enumerate(slots):
-            inputs[:, k] = self.odds[k].take(apart + s, mode="clip")
+        apart = np.repeat(training * np.int32(SLOTS), sizes)
+        apart *= bits + np.int8(1)
+        inputs = [odds.take(apart + s, mode="clip") for odds, s in zip(self.odds, slots)]
         # A sum times its sign is positive if it speaks for what came.
         signs = bits * np.float32(2) - np.float32(1)
         sums = np.zeros(len(bits) + 1, dtype=np.float32)
         for first in range(0, int(sizes.max(initial=0)), STEP):
             active = np.flatnonzero(sizes > first)
-            here = ranges(decisions.starts[active] + first, np.minimum(sizes[active] - first, STEP))
-            x, gate, sign = inputs.take(here, axis=0), gates.take(here), signs.take(here)
-            total = np.einsum("ij,ij->i", x, weights.take(gate, axis=0)) * sign
+            counts = np.minimum(sizes[active] - first, STEP)
+            here = ranges(decisions.starts[active] + first, counts)
+            gate = np.repeat(np.arange(0, len(active) * GATES, GATES), counts)
+            gate += gates.take(here)
+            sign, xs = signs.take(here), [x.take(here) for x in inputs]
+            current = weights[:, active].reshape(PREDICTORS, -1)
+            total = sum(x * w.take(gate) for x, w in zip(xs, current)) * sign
             sums[here + 1] = total
             error = sign / (1 + np.exp(np.minimum(total, 60)))
-            for k in range(PREDICTORS):
-                weights[:, k] += np.clip(RATE * np.bincount(gate, error * x[:, k], texts * GATES), -0.2, 0.2)
-        cost = -np.log1p(np.exp(np.minimum(-sums, 60))).astype(np.float64)
+            for x, w in zip(xs, current):
+                w += np.clip(RATE * np.bincount(gate, error * x, len(w)), -0.2, 0.2)
+            weights[:, active] = current.reshape(PREDICTORS, -1, GATES)
+        cost = -np.log(1 + np.exp(np.minimum(-sums, 60))).astype(np.float64)
         cost[0] = 0
-        return np.diff(np.cumsum(cost)[decisions.ends], prepend=0.0) / np.log(10), weights.reshape(texts, GATES, PREDICTORS)
+        return np.diff(np.cumsum(cost)[decisions.ends], prepend=0.0) / np.log(10), weights.transpose(1, 2, 0)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -308,7 +315,8 @@ def count_decisions(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
             symbol, tokens = symbols_of(words, shared.value)
             both = word_decisions(words, tokens, shared.value), byte_decisions(words, symbol, tokens, shared.value)
             for k in range(PREDICTORS):
-                total[k] += np.bincount(np.concatenate([d.slots[k] * 2 + d.bits for d in both]), minlength=SLOTS * 2)
+                for d in both:
+                    np.add.at(total[k], d.slots[k] * 2 + d.bits, 1)
         for number, chunk in enumerate(total.reshape(-1, CHUNK)):
             if chunk.any():
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([chunk.astype(np.int32).tobytes()], pa.binary())], ["chunk", "counts"])
