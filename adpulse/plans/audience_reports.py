@@ -59,31 +59,34 @@ def offer_affinity(ad_actions: DataFrame) -> DataFrame:
 def offer_audience_reach(offers: DataFrame, targeting_decisions: DataFrame, ad_views: DataFrame) -> DataFrame:
     """How many devices share a persona with each offer, and how many of those have already been shown it.
 
-    Devices with the same personas become one weighted row that meets the offers by persona id, so no table of
-    devices times offers is built. Only views are looked up by device.
+    Devices with the same personas are one weighted row, and so are offers. The two meet by persona id and count at the first
+    one they share, so each pair counts once without being stored, sorted or sent. Only views are looked up by device.
     """
     spark = offers.sparkSession
-    ids = lambda text: F.explode_outer(persona_ids(text)).alias("persona")
+    texts = targeting_decisions.where("udid IS NOT NULL").select("udid", "device_persona").distinct()
     devices = materialized(
-        targeting_decisions.where("udid IS NOT NULL").select("udid", ids("device_persona")).groupBy("udid").agg(F.array_sort(F.collect_set("persona")).alias("personas")),
+        texts.select("udid", F.explode_outer(persona_ids("device_persona")).alias("persona")).groupBy("udid").agg(F.array_sort(F.collect_set("persona")).alias("personas")),
         run_folder(spark, "device-personas"))
-    audiences = offers.select("offer_id", ids("personas")).where("persona IS NOT NULL").distinct()
     groups = devices.groupBy("personas").agg(F.count(F.lit(1)).alias("devices"))
     all_devices = devices.count()
+    wanted = materialized(
+        offers.select("offer_id", F.explode(persona_ids("personas")).alias("persona")).groupBy("offer_id").agg(F.array_sort(F.collect_set("persona")).alias("offer_personas")),
+        run_folder(spark, "offer-personas"))
+    audiences = wanted.select("offer_personas").distinct().select("offer_personas", F.posexplode("offer_personas").alias("before", "persona"))
     reached = (
         groups.select("personas", "devices", F.explode("personas").alias("persona"))
         .join(bounded_broadcast(audiences), "persona")
-        .groupBy("offer_id", "personas").agg(F.any_value("devices").alias("devices"))
-        .groupBy("offer_id").agg(F.sum("devices").alias("audience"))
+        .where(~F.arrays_overlap("personas", F.slice("offer_personas", F.lit(1), F.col("before"))))
+        .groupBy("offer_personas").agg(F.sum("devices").alias("audience"))
     )
-    wanted = audiences.groupBy("offer_id").agg(F.collect_set("persona").alias("offer_personas"))
     shown = (
-        ad_views.select("udid", "offer_id").join(bounded_broadcast(wanted), "offer_id").groupBy("udid", "offer_id").agg(F.any_value("offer_personas").alias("offer_personas"))
-        .join(devices, "udid").where(F.arrays_overlap("offer_personas", "personas"))
+        ad_views.select("udid", "offer_id").where("udid IS NOT NULL AND offer_id IS NOT NULL").distinct()
+        .join(devices.where(F.size("personas") > 0), "udid").join(bounded_broadcast(wanted), "offer_id")
+        .where(F.arrays_overlap("offer_personas", "personas"))
         .groupBy("offer_id").agg(F.count(F.lit(1)).alias("shown"))
     )
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    counted = wanted.select("offer_id").join(reached, "offer_id", "left").join(shown, "offer_id", "left").select("offer_id", count("audience"), count("shown"))
+    counted = wanted.join(reached, "offer_personas", "left").join(shown, "offer_id", "left").select("offer_id", count("audience"), count("shown"))
     return counted.select("offer_id", "audience", ratio("audience", F.lit(all_devices)).alias("audience_share"), "shown", ratio("shown", "audience").alias("shown_share"))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -47,6 +48,33 @@ def test_affinity_with_a_device_that_has_every_offer(spark, monkeypatch, block):
         assert tuple(r)[2:] == pytest.approx(want[r["offer_a"], r["offer_b"]])
 
 
+def test_reach_counts_each_device_once_without_grouping_pairs(spark, capsys):
+    rng = random.Random(5)
+    some = lambda: rng.choice([None, "[]", *(str(rng.sample(range(12), k)) for k in (1, 2, 3, 5))])
+    offers = [(f"o{i % 25}", some()) for i in range(30)]
+    decisions = [(rng.choice([None, *(f"d{i}" for i in range(40))]), some()) for _ in range(90)]
+    views = [(rng.choice([None, *(f"d{i}" for i in range(45))]), f"o{rng.randrange(27)}") for _ in range(500)]
+    got = aud.offer_audience_reach(
+        table(spark, "offers", [dict(offer_id=o, personas=p) for o, p in offers]),
+        table(spark, "targeting_decisions", [dict(udid=u, device_persona=p) for u, p in decisions]),
+        table(spark, "ad_views", [dict(udid=u, offer_id=o) for u, o in views]))
+    of_offer, of_device = defaultdict(set), defaultdict(set)
+    for sets, rows in ((of_offer, offers), (of_device, decisions)):
+        for key, text in rows:
+            sets[key].update(re.findall("[0-9]+", text or ""))
+    of_device.pop(None, None)
+    want = {}
+    for offer, personas in of_offer.items():
+        audience = {u for u, own in of_device.items() if own & personas}
+        shown = {u for u in audience if (u, offer) in views}
+        if personas:
+            want[offer] = (len(audience), len(audience) / len(of_device), len(shown), len(shown) / len(audience) if audience else None)
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
+    got.explain(True)
+    groupings = re.findall(r"Aggregate \[([^]]*)\]", capsys.readouterr().out)
+    assert groupings and not any("offer_id" in keys and re.search(r"\bpersonas", keys) for keys in groupings)
+
+
 def test_empty_tables(spark):
     empty = lambda name: table(spark, name, [])
     assert aud.offer_affinity(empty("ad_actions")).count() == 0
