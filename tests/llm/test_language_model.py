@@ -78,3 +78,10 @@ def test_no_training_rows_null_ids_and_empty_tables(spark):
     found = score_texts(docs, F.lit(False)).collect()
     assert [(r["doc_id"], r["n_known"], r["train_tokens"]) for r in found] == [(None, 0, 0)] * 2
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_new_texts_start_with_weights_learned_from_long_texts_too(spark):
+    """Every training text has over 4,000 bytes; the new ones are too short to learn good weights themselves."""
+    docs = documents(spark, [sentences(i, 700) for i in range(100)] + [sentences(1000 + i, 40) for i in range(50)])
+    score, base = score_texts(docs, F.col("doc_id") < 100).where("doc_id >= 100").agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.25 * base
